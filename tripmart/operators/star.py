@@ -23,6 +23,12 @@ def _point(x: str, y: str):
     return F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.struct(F.col(x).alias("x"), F.col(y).alias("y")))
 
 
+def number_members(members: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """``id INT, <name>``: the distinct values of ``members.<name>`` numbered in ascending order."""
+    numbered = number_rows(members.select(name).distinct(), [name], start=start)
+    return numbered.select(F.col("id").cast("int").alias("id"), name)
+
+
 def dim_region(trips: DataFrame, start: int = 0) -> DataFrame:
     """``id INT, region_name`` for every region member of the trips."""
     members = trips.select(F.col("region_member").alias("region_name")).distinct()

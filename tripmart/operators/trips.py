@@ -92,7 +92,12 @@ def accepted_trips(staged_rows: DataFrame) -> DataFrame:
     coordinates as doubles, ``origin_lon``, ``origin_lat``,
     ``destination_lon``, ``destination_lat``.
     """
-    ok = classified(staged_rows).where(F.col("reason").isNull()).drop("reason")
+    return enrich(classified(staged_rows))
+
+
+def enrich(classified_rows: DataFrame) -> DataFrame:
+    """The accepted rows of ``classified`` output, with every derived trip column."""
+    ok = classified_rows.where(F.col("reason").isNull()).drop("reason")
     with_parts = ok.select(
         "*",
         F.substring_index(F.col("datetime"), " ", 1).alias("date_text"),
@@ -129,6 +134,34 @@ def accepted_trips(staged_rows: DataFrame) -> DataFrame:
     )
 
 
+def trips_from_processed(processed: DataFrame) -> DataFrame:
+    """Processed-zone rows in the shape of ``accepted_trips`` (the columns loads need)."""
+    return processed.select(
+        "ingest_date",
+        "region",
+        "datetime",
+        "datasource",
+        F.col("origin_coord_x").alias("origin_x"),
+        F.col("origin_coord_y").alias("origin_y"),
+        F.col("destination_coord_x").alias("destination_x"),
+        F.col("destination_coord_y").alias("destination_y"),
+        F.col("date").alias("date_text"),
+        "year",
+        "month",
+        "day",
+        "hour",
+        F.to_date("date").alias("trip_date"),
+        "md5",
+        business_key(F.col("md5")).alias("business_key"),
+        member_name(F.col("region")).alias("region_member"),
+        member_name(F.col("datasource")).alias("datasource_member"),
+        number_value(F.col("origin_coord_x")).alias("origin_lon"),
+        number_value(F.col("origin_coord_y")).alias("origin_lat"),
+        number_value(F.col("destination_coord_x")).alias("destination_lon"),
+        number_value(F.col("destination_coord_y")).alias("destination_lat"),
+    )
+
+
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per business key, carrying ``columns``.
 
