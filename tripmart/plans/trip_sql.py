@@ -19,13 +19,13 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-_TOKENS = ", ".join(sql_text(t) for t in NULL_TOKENS)
+NULL_TOKENS_SQL = ", ".join(sql_text(t) for t in NULL_TOKENS)
 POINT_SQL = sql_text(POINT_PATTERN)
 _SHAPE = sql_text(DATETIME_SHAPE)
 
 
 def _untoken(col: str) -> str:
-    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
+    return f"CASE WHEN {col} IN ({NULL_TOKENS_SQL}) THEN NULL ELSE {col} END AS {col}"
 
 
 ACCEPTED_TRIPS_CTE = f"""
