@@ -49,9 +49,14 @@ class Zones:
         return cls(f"{root}/staging", f"{root}/processed", f"{root}/quarantine", f"{root}/mart")
 
 
-def ingest(landing: DataFrame, staging_zone: str, null_tokens: Sequence[str] = NULL_TOKENS) -> None:
-    """Append landing rows to staging: text kept as is, null tokens to NULL, by UTC ingest date."""
-    zones.append_staging(staged(landing, null_tokens), staging_zone)
+def ingest(
+    landing: DataFrame, staging_zone: str, null_tokens: Sequence[str] = NULL_TOKENS, mode: str = "append"
+) -> None:
+    """Append landing rows to staging: text kept as is, null tokens to NULL, by UTC ingest date.
+
+    ``mode='overwrite'`` replaces the zone, so a full rebuild can be rerun.
+    """
+    zones.append_staging(staged(landing, null_tokens), staging_zone, mode)
 
 
 def ingest_dates(rows: DataFrame) -> list[dt.date]:
@@ -188,8 +193,13 @@ def load_mart(spark: SparkSession, zone: Zones, ingest_date: dt.date | str, mode
 
 def rebuild(spark: SparkSession, landing: DataFrame, zone: Zones) -> MartTables:
     """Ingest every landing row, process every ingest date (quarantining bad rows)
-    and replace the mart with one built from all processed snapshots."""
-    ingest(landing, zone.staging)
+    and replace the mart with one built from all accepted trips.
+
+    Every step overwrites what it writes (the staging zone, each ingest
+    date's snapshot and quarantine, each mart table, dimensions first), so
+    rerunning after an interruption leaves no trace of the stopped run.
+    """
+    ingest(landing, zone.staging, mode="overwrite")
     days = ingest_dates(zones.read_staging(spark, zone.staging))
     if days:
         process(spark, zone, days[0], days[-1], on_error="quarantine")
