@@ -20,12 +20,16 @@ POINT_PATTERN = r"(?i)^\s*POINT\s*\(\s*(" + NUMBER_PATTERN + r")\s+(" + NUMBER_P
 
 
 def point_text_parts(c: Column) -> tuple[Column, Column]:
-    """The x and y number texts of a point, or NULL for a text that is not a plain point."""
-    x = F.regexp_extract(c, POINT_PATTERN, 1)
-    y = F.regexp_extract(c, POINT_PATTERN, 2)
+    """The x and y number texts of a point, or NULL for a text that is not a plain point.
+
+    One ``rlike`` decides validity and one ``regexp_replace`` rewrites a valid
+    text to 'x y', which is then split without another regular expression.
+    """
+    valid = c.rlike(POINT_PATTERN)
+    pair = F.regexp_replace(c, POINT_PATTERN, "$1 $2")
     return (
-        F.when(x != F.lit(""), x).otherwise(F.lit(None).cast("string")),
-        F.when(y != F.lit(""), y).otherwise(F.lit(None).cast("string")),
+        F.when(valid, F.substring_index(pair, " ", 1)),
+        F.when(valid, F.substring_index(pair, " ", -1)),
     )
 
 

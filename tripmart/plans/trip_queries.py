@@ -159,7 +159,8 @@ FROM (SELECT DISTINCT trip_date FROM trips)"""
 
 def fact_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Staging fact rows: one per distinct trip, numbered by business key."""
-    return star.fact_staging(star.staging_rows(landing_trips(spark, folder)))
+    rows = star.staging_rows(landing_trips(spark, folder)).checkpoint(eager=True)
+    return star.fact_staging(rows, count=rows.count())
 
 
 FACT_STAGING_SQL = with_trips(
