@@ -95,8 +95,19 @@ def accepted_trips(staged_rows: DataFrame) -> DataFrame:
     return enrich(classified(staged_rows))
 
 
-def enrich(classified_rows: DataFrame) -> DataFrame:
-    """The accepted rows of ``classified`` output, with every derived trip column."""
+def enrich(classified_rows: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """The accepted rows of ``classified`` output, with every derived trip column.
+
+    With ``keep_rejected`` every row is kept, ``reason`` stays, and the
+    fingerprint columns (``md5``, ``business_key``) are NULL on rejected rows,
+    so one pass can count both kinds.
+    """
+    if keep_rejected:
+        keyed = enrich(classified_rows.withColumnRenamed("reason", "_reason").withColumn("reason", F.lit(None)))
+        ok = F.col("_reason").isNull()
+        return keyed.withColumn("md5", F.when(ok, F.col("md5"))).withColumn(
+            "business_key", F.when(ok, F.col("business_key"))
+        ).withColumnRenamed("_reason", "reason")
     ok = classified_rows.where(F.col("reason").isNull()).drop("reason")
     with_parts = ok.select(
         "*",
@@ -162,6 +173,16 @@ def trips_from_processed(processed: DataFrame) -> DataFrame:
     )
 
 
+def keys_by_ingest_date(staged_rows: DataFrame) -> DataFrame:
+    """``ingest_date, business_key, rows``: rows per ingest date and trip, rejected rows under a NULL key.
+
+    One scan and one shuffle give the row, accepted and distinct-trip counts
+    of every ingest date; reports that need several of them share it.
+    """
+    rows = enrich(classified(staged_rows), keep_rejected=True)
+    return rows.groupBy("ingest_date", "business_key").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per business key, carrying ``columns``.
 

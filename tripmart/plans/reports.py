@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import grid_cell, hours_between
-from tripmart.operators.trips import accepted_trips, classified, distinct_trips, staged
+from tripmart.operators.trips import classified, distinct_trips, enrich, keys_by_ingest_date, staged
 from tripmart.plans.trip_queries import landing_trips
 from tripmart.plans.trip_sql import with_trips
 from tripmart.sources import tables
@@ -30,12 +30,6 @@ def _count(name: str = "trips"):
     return F.count(F.lit(1)).cast("long").alias(name)
 
 
-def _date_span(trips: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest trip date over all accepted trips (one small aggregate)."""
-    row = trips.agg(F.min("trip_date"), F.max("trip_date")).first()
-    return row[0], row[1]
-
-
 def trips_per_region_day(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips per region member and trip date."""
     trips = distinct_trips(landing_trips(spark, folder), "region_member", "trip_date")
@@ -84,12 +78,28 @@ def _monday(day: dt.date) -> dt.date:
     return day - dt.timedelta(days=day.weekday())
 
 
+def _region_days(spark: SparkSession, folder: str) -> DataFrame:
+    """``region, date, trips`` per region member and trip date, checkpointed.
+
+    It is small (regions times days) and several steps read it, including
+    the global date span, so it is computed once.
+    """
+    trips = distinct_trips(landing_trips(spark, folder), "region_member", "trip_date")
+    counts = trips.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date")).agg(_count())
+    return counts.checkpoint(eager=True)
+
+
+def _span(region_days: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    row = region_days.agg(F.min("date"), F.max("date")).first()
+    return row[0], row[1]
+
+
 def weekly_avg_trips_per_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's distinct trips per Monday-to-Sunday week over the whole span of the data."""
-    trips = distinct_trips(landing_trips(spark, folder), "region_member", "trip_date")
-    first, last = _date_span(trips)
+    region_days = _region_days(spark, folder)
+    first, last = _span(region_days)
     weeks = 0 if first is None else (_monday(last) - _monday(first)).days // 7 + 1
-    counts = trips.groupBy(F.col("region_member").alias("region")).agg(_count())
+    counts = region_days.groupBy("region").agg(F.sum("trips").cast("long").alias("trips"))
     return counts.select(
         "region",
         F.lit(weeks).cast("long").alias("weeks"),
@@ -141,24 +151,22 @@ FROM keys GROUP BY ALL"""
 
 def duplicate_rate_per_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date: rows, accepted rows, distinct trips, trips new to the history, and the repeat share."""
-    checked = classified(staged(tables.landing(spark, folder)))
-    per_day = checked.groupBy("ingest_date").agg(
-        _count("rows"), F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("accepted")
+    keyed = keys_by_ingest_date(staged(tables.landing(spark, folder)))
+    has_key = F.col("business_key").isNotNull()
+    per_day = keyed.groupBy("ingest_date").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum(F.when(has_key, F.col("rows")).otherwise(0)).cast("long").alias("accepted"),
+        F.count("business_key").cast("long").alias("distinct_trips"),
     )
-    keys = accepted_trips(staged(tables.landing(spark, folder))).select("ingest_date", "business_key").distinct()
-    distinct_per_day = keys.groupBy("ingest_date").agg(_count("distinct_trips"))
-    first_seen = keys.groupBy("business_key").agg(F.min("ingest_date").alias("ingest_date"))
+    first_seen = keyed.where(has_key).groupBy("business_key").agg(F.min("ingest_date").alias("ingest_date"))
     new_per_day = first_seen.groupBy("ingest_date").agg(_count("new_trips"))
-    out = per_day.join(distinct_per_day, "ingest_date", "left").join(new_per_day, "ingest_date", "left")
-    return out.select(
+    return per_day.join(new_per_day, "ingest_date", "left").select(
         "ingest_date",
         "rows",
         "accepted",
-        F.coalesce("distinct_trips", F.lit(0)).cast("long").alias("distinct_trips"),
+        "distinct_trips",
         F.coalesce("new_trips", F.lit(0)).cast("long").alias("new_trips"),
-        F.when(
-            F.col("accepted") > 0, F.lit(1.0) - F.coalesce("distinct_trips", F.lit(0)) / F.col("accepted")
-        ).alias("repeat_share"),
+        F.when(F.col("accepted") > 0, F.lit(1.0) - F.col("distinct_trips") / F.col("accepted")).alias("repeat_share"),
     )
 
 
@@ -177,11 +185,15 @@ FROM per_day p LEFT JOIN dist d USING (ingest_date) LEFT JOIN fresh f USING (ing
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected rows per ingest date and reason, with their share of that date's rows."""
+    """Rejected rows per ingest date and reason, with their share of that date's rows.
+
+    One aggregation by (ingest date, reason), accepted rows under a NULL
+    reason; each date's total is a window over those few aggregated rows.
+    """
     checked = classified(staged(tables.landing(spark, folder)))
-    totals = checked.groupBy("ingest_date").agg(_count("_all"))
-    rejected = checked.where(F.col("reason").isNotNull()).groupBy("ingest_date", "reason").agg(_count("rejected"))
-    return rejected.join(totals, "ingest_date").select(
+    counts = checked.groupBy("ingest_date", "reason").agg(_count("rejected"))
+    with_total = counts.withColumn("_all", F.sum("rejected").over(Window.partitionBy("ingest_date")))
+    return with_total.where(F.col("reason").isNotNull()).select(
         "ingest_date", "reason", "rejected", (F.col("rejected") / F.col("_all")).alias("share")
     )
 
@@ -251,27 +263,24 @@ HAVING count(DISTINCT region_member) >= 2"""
 
 
 def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landing file: upload time, rows, accepted and rejected rows, distinct trips, trip date range."""
-    checked = classified(staged(tables.landing(spark, folder)))
-    per_file = checked.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"),
-        _count("rows"),
-        F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).cast("long").alias("rejected"),
-    )
-    keys = landing_trips(spark, folder).select("source_file", "business_key", "trip_date").distinct()
-    trips = keys.groupBy("source_file").agg(
-        _count("distinct_trips"), F.min("trip_date").alias("first_trip_date"), F.max("trip_date").alias("last_trip_date")
+    """Per landing file: upload time, rows, accepted and rejected rows, distinct trips, trip date range.
+
+    One aggregation by (file, business key), rejected rows under a NULL key,
+    then one per file.
+    """
+    rows = enrich(classified(staged(tables.landing(spark, folder))), keep_rejected=True)
+    keyed = rows.groupBy("source_file", "business_key").agg(
+        _count("rows"), F.min("landed_at").alias("landed_at"), F.min("trip_date").alias("trip_date")
     )
-    return per_file.join(trips, "source_file", "left").select(
-        "source_file",
-        "landed_at",
-        "rows",
-        "accepted",
-        "rejected",
-        F.coalesce("distinct_trips", F.lit(0)).cast("long").alias("distinct_trips"),
-        "first_trip_date",
-        "last_trip_date",
+    has_key = F.col("business_key").isNotNull()
+    return keyed.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum(F.when(has_key, F.col("rows")).otherwise(0)).cast("long").alias("accepted"),
+        F.sum(F.when(~has_key, F.col("rows")).otherwise(0)).cast("long").alias("rejected"),
+        F.count("business_key").cast("long").alias("distinct_trips"),
+        F.min(F.when(has_key, F.col("trip_date"))).alias("first_trip_date"),
+        F.max(F.when(has_key, F.col("trip_date"))).alias("last_trip_date"),
     )
 
 
@@ -327,9 +336,8 @@ FROM trips GROUP BY 1"""
 
 def missing_trip_days(spark: SparkSession, folder: str) -> DataFrame:
     """For each region with trips, the days inside the data's span on which it has none."""
-    days = landing_trips(spark, folder).select(F.col("region_member").alias("region"), F.col("trip_date").alias("date"))
-    present = days.distinct()
-    first, last = _date_span(days.withColumnRenamed("date", "trip_date"))
+    present = _region_days(spark, folder).select("region", "date")
+    first, last = _span(present)
     if first is None:
         return present.limit(0)
     calendar = present.select("region").distinct().select(
@@ -386,8 +394,8 @@ def daily_trips_moving_avg(spark: SparkSession, folder: str, days: int = 7) -> D
     no single-partition window. Days before the span's start are not counted.
     """
     trips = distinct_trips(landing_trips(spark, folder), "trip_date")
-    per_day = trips.groupBy(F.col("trip_date").alias("date")).agg(_count())
-    first, last = _date_span(trips)
+    per_day = trips.groupBy(F.col("trip_date").alias("date")).agg(_count()).checkpoint(eager=True)
+    first, last = _span(per_day)
     if first is None:
         return per_day.select("date", "trips", F.lit(None).cast("double").alias("avg_7d"))
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
