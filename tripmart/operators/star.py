@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.ids import number_by_hex_key, number_rows
 from tripmart.operators.trips import distinct_trips
-from tripmart.session import broadcast_if_small
+from tripmart.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 
 def _point(x: str, y: str):
@@ -162,13 +162,22 @@ def fact_rows(staging_with_keys: DataFrame) -> DataFrame:
     )
 
 
-def unseen(trips_by_key: DataFrame, existing_facts: DataFrame, key: str = "business_key") -> DataFrame:
+def unseen(
+    trips_by_key: DataFrame, existing_facts: DataFrame, key: str = "business_key", rows: int | None = None
+) -> DataFrame:
     """Rows whose business key no existing fact holds (exact text; NULL keys match nothing).
 
-    A left anti join, which can run as a sort-merge join: the fact table
-    grows with the data, so it is never assumed small enough to broadcast.
+    The fact table grows with all history, so it is never broadcast. When
+    the caller knows the batch is small enough to broadcast (``rows``, e.g.
+    the count of a checkpointed batch), the fact table is first semi-joined
+    with the batch keys: a map-side filter over its key column, no shuffle
+    of facts. Only the few facts that match come back for the anti join.
+    Otherwise it is a plain shuffle anti join.
     """
     known = existing_facts.select(F.col("sk_business").alias("_known")).where(F.col("_known").isNotNull())
+    if rows is not None and rows <= BROADCAST_MAX_ROWS:
+        batch_keys = trips_by_key.select(F.col(key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
+        known = known.join(F.broadcast(batch_keys), "_known", "left_semi").distinct()
     return trips_by_key.join(known, trips_by_key[key] == known["_known"], "left_anti")
 
 

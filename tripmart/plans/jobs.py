@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import star
+from tripmart.operators import quality, star
+from tripmart.operators.ids import number_rows
 from tripmart.operators.trips import accepted_trips, classified, enrich, processed_rows, staged, trips_from_processed
 from tripmart.schemas import NULL_TOKENS
 from tripmart.sources import mart_store, zones
@@ -120,8 +121,6 @@ def build_mart(trips: DataFrame) -> MartTables:
 
 def validate(tables: MartTables) -> None:
     """Checks a new mart before it replaces the old one: unique, non-NULL ids; every fact resolved."""
-    from tripmart.operators import quality
-
     for name, df in tables.as_dict().items():
         if quality.primary_key_violations(df, "id").limit(1).count():
             raise LoadValidationError(f"{name}: repeated or NULL ids")
@@ -160,8 +159,6 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     dates = rows.select("date").distinct()
     new_dates = star.new_members(dates, "date", lookups.date.withColumnRenamed("date", "_date"), "_date")
 
-    from tripmart.operators.ids import number_rows
-
     region_rows = number_rows(new_regions, ["region_name"], start=_max_id(current.d_region))
     source_rows = number_rows(new_sources, ["datasource"], start=_max_id(current.d_datasource))
     date_rows = star.with_date_parts(number_rows(new_dates, ["date"], start=_max_id(current.d_date)))
@@ -172,7 +169,7 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     merged = mart_store.read_mart(spark, mart)
     lookups = star.lookups_from_dimensions(merged.d_region, merged.d_datasource, merged.d_date)
     fact_start = _max_id(current.f_trips)
-    fresh = star.unseen(rows, current.f_trips).checkpoint(eager=True)
+    fresh = star.unseen(rows, current.f_trips, rows=rows.count()).checkpoint(eager=True)
     staging = star.fact_staging(fresh, start=fact_start)
     facts = star.fact_rows(star.resolve_keys(staging, lookups)).checkpoint(eager=True)
     mart_store.write_table(star.fact_staging(rows), mart, "f_trips_staging", "overwrite")
