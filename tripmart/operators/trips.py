@@ -132,10 +132,12 @@ def enrich(classified_rows: DataFrame, keep_rejected: bool = False) -> DataFrame
         F.col("day"),
         F.col("hour"),
     )
-    return with_parts.select(
+    # The fingerprint gets its own projection: the business key reads the
+    # md5 column instead of repeating the hash expression once per group.
+    hashed = with_parts.select("*", md5.alias("md5"))
+    return hashed.select(
         "*",
-        md5.alias("md5"),
-        business_key(md5).alias("business_key"),
+        business_key(F.col("md5")).alias("business_key"),
         member_name(F.col("region")).alias("region_member"),
         member_name(F.col("datasource")).alias("datasource_member"),
         number_value(F.col("origin_x")).alias("origin_lon"),

@@ -120,21 +120,59 @@ def build_mart(trips: DataFrame) -> MartTables:
 
 
 def validate(tables: MartTables) -> None:
-    """Checks a new mart before it replaces the old one: unique, non-NULL ids; every fact resolved."""
-    for name, df in tables.as_dict().items():
-        if quality.primary_key_violations(df, "id").limit(1).count():
-            raise LoadValidationError(f"{name}: repeated or NULL ids")
+    """Checks a computed mart before it replaces the old one: every staging fact resolved
+    to all three dimensions, and no NULL id or key."""
     staged_count = tables.f_trips_staging.count()
-    fact_count = tables.f_trips.count()
-    if staged_count != fact_count:
-        raise LoadValidationError(f"{staged_count - fact_count} staging facts did not resolve to dimension keys")
+    keys = ["id", "sk_region", "sk_datasource", "sk_date", "sk_business"]
+    counts = tables.f_trips.agg(F.count(F.lit(1)), *[F.count(k) for k in keys]).first()
+    if counts[0] != staged_count:
+        raise LoadValidationError(f"{staged_count - counts[0]} staging facts did not resolve to dimension keys")
+    if any(n != counts[0] for n in counts[1:]):
+        raise LoadValidationError("facts with a NULL id or key")
+
+
+def integrity_violations(spark: SparkSession, mart: str) -> DataFrame:
+    """Primary-key violations of all five tables and orphan fact keys, as written.
+
+    ``kind`` is 'primary_key' (``name`` is the table, ``value`` the id) or
+    'foreign_key' (``name`` is the fact column, ``value`` the orphan key).
+    """
+    m = mart_store.read_mart(spark, mart)
+    pk = [
+        quality.primary_key_violations(df, "id").select(
+            F.lit("primary_key").alias("kind"), F.lit(name).alias("name"), F.col("id").cast("long").alias("value"), "rows"
+        )
+        for name, df in m.as_dict().items()
+    ]
+    fk = [
+        quality.foreign_key_orphans(m.f_trips, column, dim).select(
+            F.lit("foreign_key").alias("kind"), F.col("column_name").alias("name"), F.col("value").cast("long"), "rows"
+        )
+        for column, dim in (("sk_region", m.d_region), ("sk_datasource", m.d_datasource), ("sk_date", m.d_date))
+    ]
+    out = pk[0]
+    for df in pk[1:] + fk:
+        out = out.unionByName(df)
+    return out
+
+
+def check_mart(spark: SparkSession, mart: str) -> None:
+    """Raise if the written mart has a repeated or NULL id, or a fact key with no member."""
+    sample = integrity_violations(spark, mart).limit(5).collect()
+    if sample:
+        raise LoadValidationError(f"integrity violations after the load, e.g. {[tuple(r) for r in sample]}")
 
 
 def load_replace(trips: DataFrame, mart: str) -> MartTables:
-    """Replace the whole mart with one built from ``trips``. Returns the written tables."""
+    """Replace the whole mart with one built from ``trips``. Returns the written tables.
+
+    The new tables are validated before anything is overwritten; after the
+    write, primary and foreign keys of the stored tables are checked.
+    """
     tables = build_mart(trips)
     validate(tables)
     mart_store.write_mart(tables, mart, "overwrite")
+    check_mart(trips.sparkSession, mart)
     return tables
 
 

@@ -459,3 +459,33 @@ TRIP_DELIVERY_HISTORY_SQL = with_trips(
        min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date, min(landed_at) AS first_landed_at
 FROM trips GROUP BY 1 HAVING count(*) > 1"""
 )
+
+
+def late_trip_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest date: trips first seen that day, how many start in an earlier
+    Monday-to-Sunday week than the ingest date (so they change weekly figures
+    already reported), and the oldest trip date among those.
+
+    Each trip's first ingest date is a per-key minimum (a partial aggregate),
+    so repeats and later redeliveries never count as new.
+    """
+    keys = landing_trips(spark, folder).groupBy("business_key").agg(
+        F.min("ingest_date").alias("ingest_date"), F.first("trip_date").alias("trip_date")
+    )
+    late = F.date_trunc("week", F.col("trip_date")) < F.date_trunc("week", F.col("ingest_date"))
+    return keys.groupBy("ingest_date").agg(
+        _count("new_trips"),
+        F.count(F.when(late, 1)).cast("long").alias("late_trips"),
+        F.min(F.when(late, F.col("trip_date"))).alias("oldest_late_trip_date"),
+    )
+
+
+LATE_TRIP_IMPACT_SQL = with_trips(
+    """, keys AS (SELECT business_key, min(ingest_date) AS ingest_date, any_value(trip_date) AS trip_date
+             FROM trips GROUP BY 1)
+SELECT ingest_date, count(*) AS new_trips,
+       count(*) FILTER (WHERE date_trunc('week', trip_date) < date_trunc('week', ingest_date)) AS late_trips,
+       min(trip_date) FILTER (WHERE date_trunc('week', trip_date) < date_trunc('week', ingest_date))
+         AS oldest_late_trip_date
+FROM keys GROUP BY 1"""
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import hour_start_utc
 from tripmart.plans.trip_sql import ACCEPTED_TRIPS_CTE, NULL_TOKENS_SQL
 from tripmart.schemas import LANDING_SCHEMA, RAW_COLUMNS, TRIP_RECORD_SCHEMA
-from tripmart.session import work_dir
+from tripmart.session import broadcast_if_small, work_dir
 from tripmart.sources import mart_store, tables
 from tripmart.streaming import jobs as stream_jobs
 from tripmart.streaming.sources import table_stream
@@ -116,9 +116,9 @@ def mart_facts_by_member(spark: SparkSession, mart: str) -> DataFrame:
     sources = m.d_datasource.select(F.col("id").alias("sk_datasource"), "datasource")
     dates = m.d_date.select(F.col("id").alias("sk_date"), "date")
     return (
-        m.f_trips.join(F.broadcast(regions), "sk_region")
-        .join(F.broadcast(sources), "sk_datasource")
-        .join(F.broadcast(dates), "sk_date")
+        m.f_trips.join(broadcast_if_small(regions), "sk_region")
+        .join(broadcast_if_small(sources), "sk_datasource")
+        .join(broadcast_if_small(dates), "sk_date")
         .select("sk_business", "region_name", "datasource", "date", "origin", "destination")
     )
 
