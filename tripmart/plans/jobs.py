@@ -113,7 +113,9 @@ def build_mart(trips: DataFrame) -> MartTables:
     d_region = star.number_members(rows.select(F.col("region").alias("region_name")), "region_name")
     d_datasource = star.number_members(rows.select("datasource"), "datasource")
     d_date = star.with_date_parts(star.number_members(rows.select("date"), "date"))
-    staging = star.fact_staging(rows, count=count)
+    # Numbering shuffles the facts once; the numbered copy then feeds the
+    # checks and both fact tables.
+    staging = star.fact_staging(rows, count=count).checkpoint(eager=True)
     lookups = star.lookups_from_dimensions(d_region, d_datasource, d_date)
     facts = star.fact_rows(star.resolve_keys(staging, lookups))
     return MartTables(d_region, d_datasource, d_date, staging, facts)

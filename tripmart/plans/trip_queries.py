@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import number_value, parse_datetime, point_text_parts
 from tripmart.operators import star
 from tripmart.operators.trips import TRIP_IDENTITY, accepted_trips, distinct_trips, rejected, staged
+from tripmart.plans.jobs import build_mart
 from tripmart.plans.trip_sql import ACCEPTED_TRIPS_CTE, POINT_SQL, with_trips
 from tripmart.sources import tables
 
@@ -175,6 +176,15 @@ FROM (SELECT DISTINCT business_key, origin_lon, origin_lat, destination_lon, des
 )
 
 
+def mart_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table a full load of every landing row produces, computed without writing zones.
+
+    Parses, validates and fingerprints the rows, deduplicates trips, numbers
+    the three dimensions and the facts, and resolves every fact's keys.
+    """
+    return build_mart(landing_trips(spark, folder)).f_trips
+
+
 def preview_trips(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` distinct accepted trips with the smallest business keys, for a person to read."""
     trips = distinct_trips(

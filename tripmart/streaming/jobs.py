@@ -149,9 +149,6 @@ def count_trips_per_region_day(
     return _start(counts, checkpoint, trigger, mode="complete", fn=_overwrite_result(out)).start()
 
 
-QUARANTINED_ROW_DDL = ", ".join(f"{c} STRING" for c in RAW_COLUMNS) + ", reason STRING, batch INT"
-
-
 def _ensure_mart(spark: SparkSession, mart: str) -> None:
     if not all(path_exists(spark, mart_store.table_location(mart, t)) for t in MART_TABLES):
         mart_store.create_mart(spark, mart)
