@@ -23,6 +23,7 @@ from tripmart.operators import quality, star
 from tripmart.operators.ids import number_rows
 from tripmart.operators.trips import accepted_trips, classified, enrich, processed_rows, staged, trips_from_processed
 from tripmart.schemas import NULL_TOKENS
+from tripmart.session import broadcast_if_small
 from tripmart.sources import mart_store, zones
 from tripmart.sources.mart_store import MartTables
 
@@ -178,6 +179,28 @@ def load_replace(trips: DataFrame, mart: str) -> MartTables:
     return tables
 
 
+def _known_members(lookups: star.Lookups) -> DataFrame:
+    """``kind, member``: every existing member name, and every existing date as yyyy-MM-dd."""
+    return (
+        lookups.region.select(F.lit("region").alias("kind"), F.col("region_name").alias("member"))
+        .unionByName(lookups.datasource.select(F.lit("datasource").alias("kind"), F.col("datasource").alias("member")))
+        .unionByName(lookups.date.select(F.lit("date").alias("kind"), F.date_format("date", "yyyy-MM-dd").alias("member")))
+    )
+
+
+def _candidate_members(rows: DataFrame) -> DataFrame:
+    """``kind, member`` of every staging row: its region, datasource and date."""
+    return rows.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("region").alias("kind"), F.col("region").alias("member")),
+                F.struct(F.lit("datasource").alias("kind"), F.col("datasource").alias("member")),
+                F.struct(F.lit("date").alias("kind"), F.date_format("date", "yyyy-MM-dd").alias("member")),
+            )
+        ).alias("m")
+    ).select("m.kind", "m.member").distinct()
+
+
 def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     """Merge ``trips`` into the mart at ``mart``; returns the facts it appended.
 
@@ -187,33 +210,40 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     maximum id, in name or date order. Facts whose business key the fact table
     already holds are skipped, so merging the same batch twice adds nothing.
     Dimensions are appended before facts.
+
+    New members of all three dimensions are found in one pass, and only the
+    dimensions that gained members are renumbered and appended, so a batch
+    of known members costs a single anti join.
     """
     current = mart_store.read_mart(spark, mart)
     rows = star.staging_rows(trips).checkpoint(eager=True)
+    count = rows.count()
     lookups = star.lookups_from_dimensions(current.d_region, current.d_datasource, current.d_date)
-
-    names = rows.select(F.col("region").alias("region_name")).distinct()
-    new_regions = star.new_members(names, "region_name", lookups.region, "region_name")
-    sources = rows.select("datasource").distinct()
-    new_sources = star.new_members(sources, "datasource", lookups.datasource.withColumnRenamed("datasource", "_ds"), "_ds")
-    dates = rows.select("date").distinct()
-    new_dates = star.new_members(dates, "date", lookups.date.withColumnRenamed("date", "_date"), "_date")
-
-    region_rows = number_rows(new_regions, ["region_name"], start=_max_id(current.d_region))
-    source_rows = number_rows(new_sources, ["datasource"], start=_max_id(current.d_datasource))
-    date_rows = star.with_date_parts(number_rows(new_dates, ["date"], start=_max_id(current.d_date)))
-    mart_store.write_table(region_rows, mart, "d_region", "append")
-    mart_store.write_table(source_rows, mart, "d_datasource", "append")
-    mart_store.write_table(date_rows, mart, "d_date", "append")
+    known = broadcast_if_small(_known_members(lookups))
+    fresh_members = _candidate_members(rows).join(known, ["kind", "member"], "left_anti").checkpoint(eager=True)
+    kinds = {r[0] for r in fresh_members.select("kind").distinct().collect()}
+    if "region" in kinds:
+        names = fresh_members.where(F.col("kind") == "region").select(F.col("member").alias("region_name"))
+        region_rows = number_rows(names, ["region_name"], start=_max_id(current.d_region))
+        mart_store.write_table(region_rows, mart, "d_region", "append")
+    if "datasource" in kinds:
+        names = fresh_members.where(F.col("kind") == "datasource").select(F.col("member").alias("datasource"))
+        source_rows = number_rows(names, ["datasource"], start=_max_id(current.d_datasource))
+        mart_store.write_table(source_rows, mart, "d_datasource", "append")
+    if "date" in kinds:
+        dates = fresh_members.where(F.col("kind") == "date").select(F.to_date("member").alias("date"))
+        date_rows = star.with_date_parts(number_rows(dates, ["date"], start=_max_id(current.d_date)))
+        mart_store.write_table(date_rows, mart, "d_date", "append")
 
     merged = mart_store.read_mart(spark, mart)
     lookups = star.lookups_from_dimensions(merged.d_region, merged.d_datasource, merged.d_date)
-    fact_start = _max_id(current.f_trips)
-    fresh = star.unseen(rows, current.f_trips, rows=rows.count()).checkpoint(eager=True)
-    staging = star.fact_staging(fresh, start=fact_start)
+    fresh = star.unseen(rows, current.f_trips, rows=count).checkpoint(eager=True)
+    fresh_count = fresh.count()
+    staging = star.fact_staging(fresh, start=_max_id(current.f_trips), count=fresh_count)
     facts = star.fact_rows(star.resolve_keys(staging, lookups)).checkpoint(eager=True)
-    mart_store.write_table(star.fact_staging(rows), mart, "f_trips_staging", "overwrite")
-    mart_store.write_table(facts, mart, "f_trips", "append")
+    mart_store.write_table(star.fact_staging(rows, count=count), mart, "f_trips_staging", "overwrite")
+    if fresh_count:
+        mart_store.write_table(facts, mart, "f_trips", "append")
     return facts
 
 
