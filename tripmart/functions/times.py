@@ -9,6 +9,8 @@ independent of the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,12 @@ def hours_between(later_instant: Column, earlier_wall_clock: Column) -> Column:
     return (F.unix_micros(later_instant) / F.lit(1_000_000) - wall_clock_epoch_seconds(earlier_wall_clock)) / F.lit(
         3_600.0
     )
+
+
+def on_utc_date(instant: Column, day: dt.date) -> Column:
+    """True for instants on the UTC calendar date ``day``.
+
+    Written as a range on the raw column, so a Parquet scan can push it down.
+    """
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return (instant >= F.lit(start)) & (instant < F.lit(start + dt.timedelta(days=1)))
