@@ -25,13 +25,14 @@ def _field(payload: Column, key: str) -> Column:
     return F.try_variant_get(payload, f"$.{key}", "variant")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, apply_null_tokens: bool = True) -> DataFrame:
     """Records with the five text fields decoded and a ``reason`` when unreadable.
 
     Keeps every record column and adds ``text`` (the payload as UTF-8,
     invalid bytes replaced), the five fields (JSON null and null tokens
     become NULL) and ``reason`` (NULL for a readable record): 'invalid_json',
-    'not_object', 'missing_key' or 'bad_value'.
+    'not_object', 'missing_key' or 'bad_value'. Callers that stage the rows
+    afterwards (which applies null tokens) can leave them out here.
     """
     text = F.col("data").cast("string")
     payload = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
@@ -55,12 +56,11 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(bad, F.lit("bad_value"))
     )
     with_reason = kinds.select(*records.columns, "text", "_payload", reason.alias("reason"))
-    values = [
-        F.when(
-            F.col("reason").isNull(), null_tokens_to_null(F.try_variant_get(F.col("_payload"), f"$.{k}", "string"))
-        ).alias(k)
-        for k in RAW_COLUMNS
-    ]
+    def value(key: str) -> Column:
+        text = F.try_variant_get(F.col("_payload"), f"$.{key}", "string")
+        return null_tokens_to_null(text) if apply_null_tokens else text
+
+    values = [F.when(F.col("reason").isNull(), value(k)).alias(k) for k in RAW_COLUMNS]
     return with_reason.select(*records.columns, "text", *values, "reason")
 
 

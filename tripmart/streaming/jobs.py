@@ -140,7 +140,7 @@ def count_trips_per_region_day(
     deduplicated with streaming state, so redeliveries, resends and repeats
     count once and a trip arriving weeks late still counts.
     """
-    decoded = decode_records(record_stream).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    decoded = decode_records(record_stream, apply_null_tokens=False).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
     trips = enrich(classified(staged(decoded)))
     keys = trips.select("md5", "region_member", "trip_date").dropDuplicates(["md5"])
     counts = keys.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date")).agg(
@@ -174,7 +174,9 @@ def merge_stream_into_mart(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if records:
-            rows = decode_records(batch).select(*RAW_COLUMNS, F.col("reason").alias("_record_reason"))
+            rows = decode_records(batch, apply_null_tokens=False).select(
+                *RAW_COLUMNS, F.col("reason").alias("_record_reason")
+            )
         else:
             rows = batch.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("_record_reason"))
         checked = classified(staged(rows)).persist()
