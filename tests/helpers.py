@@ -16,9 +16,9 @@ def landing_rows(spark, rows, source_file="landing/2024-03-06/trips_1.csv", land
     return spark.createDataFrame(full, LANDING_SCHEMA)
 
 
-# Two overlapping batches. A has one exact repeat and two trips that differ
-# only in the time of day; B has a known trip, the same trip under a new
-# region that sorts first, and a late trip.
+# Two overlapping batches of made-up trips. A has one exact repeat and two
+# trips that differ only in the time of day; B has a known trip, the same trip
+# under a new region that sorts first, and a late trip.
 BATCH_A = [
     ("Lisbon", "POINT (-9.15 38.72)", "POINT (-9.10 38.75)", "2024-03-05 07:08:09", "app"),
     ("Lisbon", "POINT (-9.15 38.72)", "POINT (-9.10 38.75)", "2024-03-05 07:08:09", "app"),
