@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from tripmart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="tripmart-tests")
+    warehouse = tempfile.mkdtemp(prefix="tripmart-warehouse-", dir="/tmp")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="tripmart-tests", warehouse_dir=warehouse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

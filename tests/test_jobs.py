@@ -108,3 +108,15 @@ def test_rebuild_is_independent_of_file_split(spark):
         results.append(sorted(map(tuple, mart_store.read_mart_table(spark, zone.mart, "f_trips").collect())))
     assert results[0] == results[1]
     assert len(results[0]) == 5
+
+
+def test_mart_tables_can_be_queried_by_name(spark):
+    mart = work_dir(spark, "test-catalog") + "/mart"
+    jobs.load_replace(_trips(spark, BATCH_A), mart)
+    names = mart_store.register_catalog(spark, mart, "trip_catalog_test")
+    assert names[-1] == "trip_catalog_test.f_trips"
+    rows = spark.sql(
+        "SELECT r.region_name, count(*) AS n FROM trip_catalog_test.f_trips f "
+        "JOIN trip_catalog_test.d_region r ON r.id = f.sk_region GROUP BY r.region_name"
+    ).collect()
+    assert {r.region_name: r.n for r in rows} == {"Lisbon": 2, "Quito": 1}

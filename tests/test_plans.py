@@ -48,3 +48,11 @@ def test_fact_ids_are_numbered_per_bucket(spark, sf_small):
     # (one row per bucket) is ordered in one partition.
     assert "hashpartitioning(_bucket" in plan
     assert plan.count("SinglePartition") <= 1
+
+
+def test_trip_dedup_combines_before_the_shuffle(spark, sf_small):
+    plan = _plan(reports.trips_per_region_day(spark, sf_small))
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    # Below the first exchange over trip keys sits a partial aggregate, so
+    # repeated rows collapse inside each map task.
+    assert "HashAggregate" in plan[first_exchange:]

@@ -76,3 +76,21 @@ def existing_mart(
         f_trips_staging=spark.createDataFrame([], MART_TABLES["f_trips_staging"]),
         f_trips=_conform(f_trips, "f_trips"),
     )
+
+
+def register_catalog(spark: SparkSession, mart: str, database: str = "tripmart") -> list[str]:
+    """Register the mart's tables in the session catalog as Parquet tables over their folders.
+
+    Existing registrations are replaced; the data is not touched. Returns the
+    qualified table names, so SQL users can query ``tripmart.f_trips``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for table, schema in MART_TABLES.items():
+        name = f"`{database}`.`{table}`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        location = table_location(mart, table).replace("'", "\\'")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+        names.append(f"{database}.{table}")
+    return names
