@@ -248,3 +248,97 @@ UNION ALL
 SELECT 'date', strftime(trip_date, '%Y-%m-%d'), count(*) FROM keys
 WHERE trip_date NOT IN (SELECT date FROM date_ids) GROUP BY trip_date"""
 )
+
+
+def mart_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing facts that the landing data does not back up.
+
+    For each business key of the fact table: 'not_in_landing' when no
+    accepted landing trip has it; otherwise one row per attribute whose
+    member differs from the landing trip's: 'region_differs',
+    'datasource_differs' or 'date_differs' (names compared trimmed, so twin
+    members agree; a key naming no member counts as different).
+    ``mart_value`` and ``landing_value`` show both sides as text; ``rows`` is
+    the number of fact rows with that key and those members.
+
+    Both sides are reduced to distinct keys first and meet in one shuffle
+    join on the business key; the dimensions are broadcast after a size
+    check.
+    """
+    facts = tables.mart_trips(spark, folder).where(F.col("sk_business").isNotNull())
+    regions = tables.mart_regions(spark, folder).select(F.col("id").alias("_rid"), F.trim("region_name").alias("m_region"))
+    sources = tables.mart_datasources(spark, folder).select(
+        F.col("id").alias("_sid"), F.trim("datasource").alias("m_datasource")
+    )
+    dates = tables.mart_dates(spark, folder).select(F.col("id").alias("_did"), F.col("date").alias("m_date"))
+    named = (
+        facts.join(broadcast_if_small(regions), facts["sk_region"] == F.col("_rid"), "left")
+        .join(broadcast_if_small(sources), facts["sk_datasource"] == F.col("_sid"), "left")
+        .join(broadcast_if_small(dates), facts["sk_date"] == F.col("_did"), "left")
+        .groupBy("sk_business", "m_region", "m_datasource", "m_date")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )
+    trips = distinct_trips(landing_trips(spark, folder), "region_member", "datasource_member", "trip_date")
+    joined = named.join(trips, named["sk_business"] == trips["business_key"], "left")
+    missing = F.col("business_key").isNull()
+
+    def check(issue: str, hit, mart_value, landing_value):
+        return F.struct(
+            F.lit(issue).alias("issue"),
+            hit.alias("hit"),
+            mart_value.cast("string").alias("mart_value"),
+            landing_value.cast("string").alias("landing_value"),
+        )
+
+    none = F.lit(None).cast("string")
+    def differs(mart_col: str, landing_col: str):
+        return ~missing & ~F.col(mart_col).eqNullSafe(F.col(landing_col))
+
+    checks = F.array(
+        check("not_in_landing", missing, none, none),
+        check("region_differs", differs("m_region", "region_member"), F.col("m_region"), F.col("region_member")),
+        check(
+            "datasource_differs",
+            differs("m_datasource", "datasource_member"),
+            F.col("m_datasource"),
+            F.col("datasource_member"),
+        ),
+        check(
+            "date_differs",
+            differs("m_date", "trip_date"),
+            F.date_format("m_date", "yyyy-MM-dd"),
+            F.date_format("trip_date", "yyyy-MM-dd"),
+        ),
+    )
+    return (
+        joined.select("sk_business", "rows", F.explode(checks).alias("c"))
+        .where(F.col("c.hit"))
+        .select("sk_business", "c.issue", "c.mart_value", "c.landing_value", "rows")
+    )
+
+
+MART_DRIFT_CHECK_SQL = with_trips(
+    """, named AS (
+  SELECT f.sk_business, trim(r.region_name) AS m_region, trim(s.datasource) AS m_datasource, d.date AS m_date,
+         count(*) AS rows
+  FROM mart_trips f
+  LEFT JOIN mart_regions r ON r.id = f.sk_region
+  LEFT JOIN mart_datasources s ON s.id = f.sk_datasource
+  LEFT JOIN mart_dates d ON d.id = f.sk_date
+  WHERE f.sk_business IS NOT NULL
+  GROUP BY ALL
+),
+keys AS (SELECT DISTINCT business_key, region_member, datasource_member, trip_date FROM trips),
+joined AS (SELECT * FROM named n LEFT JOIN keys k ON k.business_key = n.sk_business)
+SELECT sk_business, 'not_in_landing' AS issue, NULL AS mart_value, NULL AS landing_value, rows
+FROM joined WHERE business_key IS NULL
+UNION ALL
+SELECT sk_business, 'region_differs', m_region, region_member, rows
+FROM joined WHERE business_key IS NOT NULL AND m_region IS DISTINCT FROM region_member
+UNION ALL
+SELECT sk_business, 'datasource_differs', m_datasource, datasource_member, rows
+FROM joined WHERE business_key IS NOT NULL AND m_datasource IS DISTINCT FROM datasource_member
+UNION ALL
+SELECT sk_business, 'date_differs', strftime(m_date, '%Y-%m-%d'), strftime(trip_date, '%Y-%m-%d'), rows
+FROM joined WHERE business_key IS NOT NULL AND m_date IS DISTINCT FROM trip_date"""
+)
