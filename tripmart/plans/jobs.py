@@ -33,7 +33,8 @@ class RejectedRowsError(ValueError):
 
 
 class LoadValidationError(RuntimeError):
-    """Raised when a computed mart fails its checks; no table was overwritten."""
+    """Raised when a mart fails its checks: before a replace (nothing is overwritten
+    then) or in the key checks of the tables just written."""
 
 
 @dataclass
