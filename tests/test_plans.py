@@ -56,3 +56,12 @@ def test_trip_dedup_combines_before_the_shuffle(spark, sf_small):
     # Below the first exchange over trip keys sits a partial aggregate, so
     # repeated rows collapse inside each map task.
     assert "HashAggregate" in plan[first_exchange:]
+
+
+def test_processed_layout_splits_hot_folders(spark):
+    from tripmart.operators.trips import classified, enrich, processed_rows, staged
+
+    rows = processed_rows(enrich(classified(staged(landing_rows(spark, BATCH_A)))))
+    plan = _plan(zones.layout(rows))
+    ordering = plan.split("rangepartitioning(")[1][:400]
+    assert ordering.startswith("ingest_date") and "md5" in ordering
