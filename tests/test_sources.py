@@ -80,3 +80,34 @@ def test_bulk_load_fails_on_values_that_do_not_fit(spark):
 
     with pytest.raises(LoadValidationError):
         import_extracts(spark, root, f"{root}/mart")
+
+
+def test_jdbc_publish_modes_and_name_types(spark):
+    import uuid
+
+    from tripmart.plans.publish_queries import DERBY_DRIVER
+    from tripmart.sources import jdbc
+
+    # An embedded in-memory database inside this process.
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    regions = spark.createDataFrame([(1, "Lisbon"), (2, "Quito")], "id INT, region_name STRING")
+    jdbc.publish_table(regions, url, "d_region", "replace", DERBY_DRIVER)
+    jdbc.publish_table(regions, url, "d_region", "replace", DERBY_DRIVER)
+    assert jdbc.read_table(spark, url, "d_region", DERBY_DRIVER).count() == 2
+    jdbc.publish_table(regions, url, "d_region", "append", DERBY_DRIVER)
+    assert jdbc.read_table(spark, url, "d_region", DERBY_DRIVER).count() == 4
+    too_long = spark.createDataFrame([(3, "x" * 51)], "id INT, region_name STRING")
+    with pytest.raises(Exception):
+        jdbc.publish_table(too_long, url, "d_region", "append", DERBY_DRIVER)
+    assert jdbc.read_table(spark, url, "d_region", DERBY_DRIVER).count() == 4
+
+
+def test_single_file_extract(spark):
+    import glob
+
+    root = work_dir(spark, "test-single")
+    df = spark.range(100).select(F.col("id").cast("string").alias("v")).repartition(4)
+    extracts.write_extract(df, ["v"], f"{root}/one", single_file=True)
+    path = root.replace("file:", "")
+    assert len(glob.glob(f"{path}/one/part-*")) == 1
+    assert extracts.read_extract_lines(spark, f"{root}/one").count() == 100
