@@ -75,7 +75,7 @@ def kmeans_by_group(
     features: Sequence[str],
     k: int = 8,
     max_iterations: int = 20,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     seed: int = 7,
 ) -> KMeansResult:
     """Cluster ``points`` (one row per ``id_col``) into up to ``k`` clusters per ``group``.
