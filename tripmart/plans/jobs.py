@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import quality, star
 from tripmart.operators.ids import number_rows
-from tripmart.operators.trips import accepted_trips, classified, enrich, processed_rows, staged, trips_from_processed
+from tripmart.operators.trips import classified, enrich, processed_rows, staged, trips_from_processed
 from tripmart.schemas import NULL_TOKENS
 from tripmart.session import broadcast_if_small
 from tripmart.sources import mart_store, zones
@@ -86,19 +86,24 @@ def process(
     rows = zones.read_staging_days(spark, zone.staging, first, last if last is not None else first)
     checked = classified(rows).persist()
     try:
-        if on_error == "fail":
-            sample = checked.where(F.col("reason").isNotNull()).select("source_file", "reason").limit(5).collect()
-            if sample:
-                raise RejectedRowsError(f"rows that cannot be loaded, e.g. {[tuple(r) for r in sample]}")
-        days = ingest_dates(checked)
-        zones.replace_processed(spark, processed_rows(enrich(checked)), zone.processed, days)
-        if on_error == "quarantine":
-            zones.replace_quarantine(spark, checked.where(F.col("reason").isNotNull()), zone.quarantine, days)
-        return days
+        return _write_snapshots(spark, zone, checked, on_error)
     finally:
         checked.unpersist()
 
 
+def _write_snapshots(spark: SparkSession, zone: Zones, checked: DataFrame, on_error: str) -> list[dt.date]:
+    """Write the processed snapshots (and quarantine) of every ingest date in ``checked``."""
+    if on_error == "fail":
+        sample = checked.where(F.col("reason").isNotNull()).select("source_file", "reason").limit(5).collect()
+        if sample:
+            raise RejectedRowsError(f"rows that cannot be loaded, e.g. {[tuple(r) for r in sample]}")
+    days = ingest_dates(checked)
+    zones.replace_processed(spark, processed_rows(enrich(checked)), zone.processed, days)
+    if on_error == "quarantine":
+        zones.replace_quarantine(spark, checked.where(F.col("reason").isNotNull()), zone.quarantine, days)
+    return days
+
+
 def _max_id(df: DataFrame) -> int:
     value = df.agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
@@ -268,14 +273,14 @@ def rebuild(spark: SparkSession, landing: DataFrame, zone: Zones) -> MartTables:
     rerunning after an interruption leaves no trace of the stopped run.
     """
     ingest(landing, zone.staging, mode="overwrite")
-    days = ingest_dates(zones.read_staging(spark, zone.staging))
-    if days:
-        process(spark, zone, days[0], days[-1], on_error="quarantine")
-    # The processed zone holds one folder per date, region and datasource of
-    # every ingest date; the staged rows give the same trips from one folder
-    # per ingest date, so the load derives them from staging.
-    trips = accepted_trips(zones.read_staging(spark, zone.staging))
-    return load_replace(trips, zone.mart)
+    # One classification of the staged rows feeds both the processed zone
+    # and the mart; the processed zone's many small folders are not read back.
+    checked = classified(zones.read_staging(spark, zone.staging)).persist()
+    try:
+        _write_snapshots(spark, zone, checked, on_error="quarantine")
+        return load_replace(enrich(checked), zone.mart)
+    finally:
+        checked.unpersist()
 
 
 def backfill(
