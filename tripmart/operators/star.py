@@ -31,20 +31,12 @@ def number_members(members: DataFrame, name: str, start: int = 0) -> DataFrame:
 
 def dim_region(trips: DataFrame, start: int = 0) -> DataFrame:
     """``id INT, region_name`` for every region member of the trips."""
-    members = trips.select(F.col("region_member").alias("region_name")).distinct()
-    return number_rows(members, ["region_name"], start=start).select(
-        F.col("id").cast("int").alias("id"), "region_name"
-    )
+    return number_members(trips.select(F.col("region_member").alias("region_name")), "region_name", start)
 
 
 def dim_datasource(trips: DataFrame, start: int = 0) -> DataFrame:
     """``id INT, datasource`` for every datasource member of the trips."""
-    members = trips.select(F.col("datasource_member").alias("datasource")).distinct()
-    return number_rows(members, ["datasource"], start=start).select(F.col("id").cast("int").alias("id"), "datasource")
-
-
-def date_members(trips: DataFrame) -> DataFrame:
-    return trips.select(F.col("trip_date").alias("date")).distinct()
+    return number_members(trips.select(F.col("datasource_member").alias("datasource")), "datasource", start)
 
 
 def with_date_parts(dates: DataFrame) -> DataFrame:
@@ -59,8 +51,7 @@ def with_date_parts(dates: DataFrame) -> DataFrame:
 
 def dim_date(trips: DataFrame, start: int = 0) -> DataFrame:
     """``id INT, date, year, month, day`` for every trip date; gaps are not filled."""
-    numbered = number_rows(date_members(trips), ["date"], start=start)
-    return with_date_parts(numbered.select(F.col("id").cast("int").alias("id"), "date"))
+    return with_date_parts(number_members(trips.select(F.col("trip_date").alias("date")), "date", start))
 
 
 def staging_rows(trips: DataFrame) -> DataFrame:
@@ -179,8 +170,3 @@ def unseen(
         batch_keys = trips_by_key.select(F.col(key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
         known = known.join(F.broadcast(batch_keys), "_known", "left_semi").distinct()
     return trips_by_key.join(known, trips_by_key[key] == known["_known"], "left_anti")
-
-
-def new_members(names: DataFrame, name_col: str, lookup: DataFrame, lookup_col: str) -> DataFrame:
-    """Names with no member in ``lookup`` (already trimmed and unique)."""
-    return names.join(broadcast_if_small(lookup), names[name_col] == lookup[lookup_col], "left_anti")
