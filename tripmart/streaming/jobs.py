@@ -136,12 +136,20 @@ def count_trips_per_region_day(
 ) -> StreamingQuery:
     """Distinct accepted trips per region member and trip date, kept current in ``out``.
 
-    Records are decoded and validated like batch rows; fingerprints are
-    deduplicated with streaming state, so redeliveries, resends and repeats
-    count once and a trip arriving weeks late still counts.
+    Records are decoded and validated like batch rows; record keys and then
+    fingerprints are deduplicated with streaming state, so redeliveries,
+    resends and repeats count once and a trip arriving weeks late still
+    counts.
     """
-    decoded = decode_records(record_stream, apply_null_tokens=False).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
-    trips = enrich(classified(staged(decoded)))
+    decoded = (
+        decode_records(record_stream, apply_null_tokens=False)
+        .where(F.col("reason").isNull())
+        .select(*RECORD_KEY, *RAW_COLUMNS)
+        .dropDuplicates(RECORD_KEY)
+    )
+    # Redeliveries are dropped right after decoding: they are exact copies,
+    # so only first deliveries are validated and fingerprinted.
+    trips = enrich(classified(staged(decoded.select(*RAW_COLUMNS))))
     keys = trips.select("md5", "region_member", "trip_date").dropDuplicates(["md5"])
     counts = keys.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date")).agg(
         F.count(F.lit(1)).cast("long").alias("trips")
