@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripmart.operators.trips import accepted_trips, staged
 from tripmart.plans import jobs
