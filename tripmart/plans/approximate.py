@@ -84,8 +84,15 @@ def hash_fraction(key: str, seed: int):
 
 def sample_trips_per_region(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About ``fraction`` of each region's distinct trips, each kept independently."""
-    trips = distinct_trips(landing_trips(spark, folder), "region_member", "trip_date", "datasource_member")
-    return trips.where(hash_fraction("business_key", seed) < F.lit(fraction)).select(
+    # The draw is an output of the distinct, not a filter on its key: a filter
+    # on the key alone would be pushed below the distinct and re-derive the key
+    # (parsing and hashing) inside the filter for every landing row.
+    trips = (
+        landing_trips(spark, folder)
+        .groupBy("business_key", "region_member", "trip_date", "datasource_member")
+        .agg(F.max(hash_fraction("business_key", seed)).alias("_draw"))
+    )
+    return trips.where(F.col("_draw") < F.lit(fraction)).select(
         "business_key",
         F.col("region_member").alias("region"),
         F.col("trip_date").alias("date"),
