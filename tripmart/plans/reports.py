@@ -150,22 +150,28 @@ FROM keys GROUP BY ALL"""
 
 
 def duplicate_rate_per_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ingest date: rows, accepted rows, distinct trips, trips new to the history, and the repeat share."""
+    """Per ingest date: rows, accepted rows, distinct trips, trips new to the history, and the repeat share.
+
+    One scan: rows are counted per (ingest date, business key); a window over
+    the business key (at most one row per ingest date) marks each key's first
+    ingest date; one aggregation per date then gives every figure.
+    """
     keyed = keys_by_ingest_date(staged(tables.landing(spark, folder)))
     has_key = F.col("business_key").isNotNull()
-    per_day = keyed.groupBy("ingest_date").agg(
+    first_seen = F.min("ingest_date").over(Window.partitionBy("business_key"))
+    marked = keyed.withColumn("_first", first_seen)
+    per_day = marked.groupBy("ingest_date").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum(F.when(has_key, F.col("rows")).otherwise(0)).cast("long").alias("accepted"),
         F.count("business_key").cast("long").alias("distinct_trips"),
+        F.count(F.when(has_key & (F.col("ingest_date") == F.col("_first")), 1)).cast("long").alias("new_trips"),
     )
-    first_seen = keyed.where(has_key).groupBy("business_key").agg(F.min("ingest_date").alias("ingest_date"))
-    new_per_day = first_seen.groupBy("ingest_date").agg(_count("new_trips"))
-    return per_day.join(new_per_day, "ingest_date", "left").select(
+    return per_day.select(
         "ingest_date",
         "rows",
         "accepted",
         "distinct_trips",
-        F.coalesce("new_trips", F.lit(0)).cast("long").alias("new_trips"),
+        "new_trips",
         F.when(F.col("accepted") > 0, F.lit(1.0) - F.col("distinct_trips") / F.col("accepted")).alias("repeat_share"),
     )
 
