@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Later steps read the files instead of repeating the work, also after
+    executors are lost.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run's zones and tables, under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/tripmart-work/{label}-{uuid.uuid4().hex[:12]}"
