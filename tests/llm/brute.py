@@ -74,3 +74,32 @@ def without_repeats(docs, length=35):
                 gone.update(range(i, i + length))
         result[key] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
     return result
+
+
+def secrets(text):
+    """Spans of secrets as (kind, start, end), by start and then in the order of the kinds."""
+    text, found = text or "", []
+    assign = re.compile(
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+    )
+    found += [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 12]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(found)]
+
+
+def targets(sizes, shares, most_epochs=3):
+    """Words wanted per source, by handing on the excess until no source is above its limit."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {name: shares[i % len(shares)] for i, name in enumerate(names)}
+    left, free, result = float(sum(sizes.values())), list(names), {}
+    while free:
+        level = left / sum(weight[n] for n in free)
+        over = [n for n in free if level * weight[n] >= most_epochs * sizes[n]]
+        if not over:
+            return result | {n: level * weight[n] for n in free}
+        for name in over:
+            result[name] = float(most_epochs * sizes[name])
+            left -= result[name]
+            free.remove(name)
+    return result

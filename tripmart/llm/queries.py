@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontaminate, simhash, substring_dedup
+from tripmart.llm import decontaminate, mixing, secret_scan, simhash, substring_dedup
 from tripmart.session import read_table
 
 
@@ -34,3 +34,25 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     left = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), length=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each kind, and where they lie."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(_count("secrets", rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES),
+        F.sha2(spans, 256).alias("base_sha256"),
+        spans.alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"), shares=(5, 2, 1), most_epochs=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
