@@ -8,11 +8,13 @@ into the shuffle:
    cover: residues modulo a period such that any two positions can be moved
    forward by the same number of words, less than the period, to land on
    residues of the cover. So two equal passages always share an anchor.
-2. Around anchors that occur more than once, every full window is hashed in 128
+2. Around anchors that occur more than once, every full window is hashed in 96
    bits, and the windows that occur more than once are removed.
 
 A passage that half of the corpus repeats does not gather in one task: each
 task finds the repeats among its own documents and sends on one of them.
+
+The texts are shuffled once, compressed, and meet both steps' results there.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +54,10 @@ def remove_repeated_passages(
         raise ValueError(f"length must be at least {PERIOD}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     anchors = _repeated(texts.mapInArrow(_hashing(_anchors(length)), _hash_schema(texts)))
+    packed = T.StructType(
+        [texts.schema["id"], T.StructField("size", T.LongType()), T.StructField("packed", T.BinaryType())]
+    )
+    texts = texts.mapInArrow(_pack, packed)
     near_anchors = _with_positions(texts, anchors)
     windows = _repeated(near_anchors.mapInArrow(_hashing(_windows(length)), _hash_schema(texts)))
     schema = T.StructType(
@@ -69,13 +76,36 @@ def _with_positions(texts: DataFrame, positions: DataFrame) -> DataFrame:
     return texts.join(positions.hint("shuffle_hash"), texts.id.eqNullSafe(positions.at_id), "left").drop("at_id")
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    press = zstandard.ZstdCompressor(level=3)
+    for batch in in_blocks(batches, "text"):
+        texts = utf8_texts(batch.column("text"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(map(len, texts), pa.int64()), pa.array(map(press.compress, texts), pa.binary())],
+            names=["id", "size", "packed"],
+        )
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
+    """Blocks of rows with their texts, packed or not."""
+    for batch in batches:
+        if "packed" in batch.schema.names:
+            press = zstandard.ZstdDecompressor()
+            for block in in_blocks([batch], "size"):
+                yield block, map(press.decompress, block.column("packed").to_pylist())
+        else:
+            for block in in_blocks([batch], "text"):
+                yield block, iter(utf8_texts(block.column("text")))
+
+
 def _hash_schema(texts: DataFrame) -> T.StructType:
+    # What differs from row to row lies side by side, which the shuffle compresses best.
     return T.StructType(
         [
+            T.StructField("hash2", T.IntegerType()),
             T.StructField("hash", T.LongType()),
-            T.StructField("hash2", T.LongType()),
-            texts.schema["id"],
             T.StructField("position", T.IntegerType()),
+            texts.schema["id"],
             T.StructField("found", T.ArrayType(T.IntegerType())),
         ]
     )
@@ -136,11 +166,11 @@ def _hashing(hashes: Callable[[np.ndarray, list | None], tuple[np.ndarray, ...]]
     """One row per hash of the texts, after the repeats within each block of texts are found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, "text"):
+        for batch, texts in _texts(batches):
             with_positions = "positions" in batch.schema.names
             positions = batch.column("positions") if with_positions else None
             rows, places, first, second = [], [], [], []
-            for row, text in enumerate(utf8_texts(batch.column("text"))):
+            for row, text in enumerate(texts):
                 near = positions[row].values if with_positions else None
                 if with_positions and near is None:
                     continue
@@ -184,21 +214,21 @@ def _first_of_each(
 def _rows(ids: pa.Array, first: np.ndarray, second: np.ndarray, places: np.ndarray | None, found: pa.Array | None):
     return pa.RecordBatch.from_arrays(
         [
+            pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             pa.array(first.view(np.int64)),
-            pa.array(second.view(np.int64)),
-            ids,
             pa.nulls(len(ids), pa.int32()) if places is None else pa.array(places, pa.int32()),
+            ids,
             pa.nulls(len(ids), pa.list_(pa.int32())) if found is None else found,
         ],
-        names=["hash", "hash2", "id", "position", "found"],
+        names=["hash2", "hash", "position", "id", "found"],
     )
 
 
 def _removal(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, "text"):
+        for batch, texts in _texts(batches):
             sizes, removed, kept = [], [], []
-            for text, positions in zip(utf8_texts(batch.column("text")), batch.column("positions"), strict=True):
+            for text, positions in zip(texts, batch.column("positions"), strict=True):
                 words = split_words(text)
                 sizes.append(len(words))
                 if positions.values is None:

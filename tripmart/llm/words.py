@@ -60,12 +60,17 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``max_bytes`` at most, or are a single one."""
+    """Cut batches so that the texts of each hold about ``max_bytes`` at most, or are a single one.
+
+    ``text`` is a column of texts, or one with their sizes in bytes.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = np.asarray(pc.binary_length(batch.column(text)).fill_null(0), np.int64)
-        block = np.cumsum(lengths) // max_bytes
+        sizes = batch.column(text)
+        if not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
+        block = np.cumsum(np.asarray(sizes.fill_null(0), np.int64)) // max_bytes
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
