@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontaminate, mixing, secret_scan, simhash, substring_dedup
-from tripmart.session import read_table
+from tripmart.llm import (
+    decontaminate,
+    mixing,
+    neighbours,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_counts,
+)
+from tripmart.session import checkpointed, read_table
+
+# Documents scored at least this are kept.
+GOOD_SCORE = 0.3
+
+SHARDS = [f"shard-{k:03}" for k in range(64)]
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +59,11 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document: how many of each kind, and where they lie."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
         *(_count("secrets", rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES),
-        F.sha2(spans, 256).alias("base_sha256"),
-        spans.alias("spans"),
+        F.sha2(_listed("secrets"), 256).alias("base_sha256"),
+        _listed("secrets").alias("spans"),
     )
 
 
@@ -54,5 +73,56 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, from a classifier fitted on the labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.with_quality(docs, quality_classifier(docs, read_table(spark, folder, "labels")), ["n_chars"])
+    return scored.select(
+        "doc_id",
+        quality.held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> quality.FactorisationMachine:
+    """The classifier behind ``quality_scores``, which reads texts and their lengths only."""
+    return quality.train_quality(docs, labels.where(~quality.held_out("doc_id")), ["n_chars"])
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, found through the graph index of all."""
+    vectors = neighbours.usable_vectors(read_table(spark, folder, "embeddings"))
+    index = checkpointed(neighbours.build_index(vectors, k=10))
+    found = neighbours.nearest(index, vectors.where("id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document."""
+    return sharding.with_shard(read_table(spark, folder, "documents").select("doc_id"), SHARDS)
+
+
+def section_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each line of each document, by the vocabulary in ``tokenizers`` (by default ``TOKENIZER_DIR``)."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return token_counts.count_section_tokens(read_table(spark, folder, "documents"), ranks)
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how many plain identifiers of each kind, and where all lie."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        *(_count("plain", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(_listed("plain"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def _count(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -48,6 +48,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", 16, r"[0-9a-f]{16}"),
 )
 
+# Tasks among which the paths of one blob are dealt out.
+PATH_GROUPS = 16
+
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
@@ -96,9 +99,10 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RUL
         "found", lambda s: F.struct(F.get(order, s["rank"].cast("int") - 1).alias("kind"), s["start"], s["end"])
     )
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return versions.select("path", "blob").join(found, "blob", "left").select(
-        "path", F.coalesce(secrets, none).alias("secrets")
-    )
+    # A blob may have very many paths; its few findings are repeated for each group of them.
+    paths = versions.select("path", "blob", F.pmod(F.xxhash64("path"), F.lit(PATH_GROUPS)).cast("int").alias("part"))
+    found = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PATH_GROUPS - 1))))
+    return paths.join(found, ["blob", "part"], "left").select("path", F.coalesce(secrets, none).alias("secrets"))
 
 
 def find_secrets(texts: DataFrame, path_col: str = "doc_id", text_col: str = "text") -> DataFrame:
