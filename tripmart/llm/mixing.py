@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 LEAST_WEIGHT = 0.25
 
 # Documents aimed at in the one range of keys that is sorted.
-SORTED_AT_ONCE = 2_000
+SORTED_AT_ONCE = 500
 
 
 def count_words(text: Column) -> Column:
