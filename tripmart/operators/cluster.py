@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, checkpointed
 
 
 @dataclass
@@ -74,7 +74,7 @@ def kmeans_by_group(
     group: str,
     features: Sequence[str],
     k: int = 8,
-    max_iterations: int = 20,
+    max_iterations: int = 200,
     tolerance: float = 1e-8,
     seed: int = 7,
 ) -> KMeansResult:
@@ -84,17 +84,17 @@ def kmeans_by_group(
     distance) or after ``max_iterations``.
     """
     features = list(features)
-    pts = points.select(id_col, group, *features).checkpoint(eager=True)
+    pts = checkpointed(points.select(id_col, group, *features))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(k)).cast("int")
     rank = F.xxhash64(F.lit(seed + 1), F.col(id_col))
     seeds = pts.groupBy(group, bucket.alias("cluster")).agg(
         F.min_by(F.struct(*[F.col(f) for f in features]), rank).alias("_seed")
     )
-    centroids = seeds.select(group, "cluster", *[F.col("_seed")[f].alias(f) for f in features]).checkpoint(eager=True)
+    centroids = checkpointed(seeds.select(group, "cluster", *[F.col("_seed")[f].alias(f) for f in features]))
     iterations, converged = 0, False
     while iterations < max_iterations:
         iterations += 1
-        updated = _update(assign(pts, centroids, group, features), group, features).checkpoint(eager=True)
+        updated = checkpointed(_update(assign(pts, centroids, group, features), group, features))
         moved = (
             updated.alias("n")
             .join(centroids.alias("o"), [group, "cluster"])

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpointed
+
 # Target rows per bucket when numbering by hex prefix.
 ROWS_PER_BUCKET = 1_000_000
 _MAX_PREFIX = 8
@@ -77,11 +79,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str], id_col: str = "id", star
     The offset table has one row per partition.
     """
     cols = list(order_by)
-    tagged = (
+    tagged = checkpointed(
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _running_offsets(counts, "_part", "_rows")

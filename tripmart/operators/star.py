@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.ids import number_by_hex_key, number_rows
-from tripmart.operators.trips import distinct_trips
 from tripmart.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 
@@ -55,9 +54,12 @@ def dim_date(trips: DataFrame, start: int = 0) -> DataFrame:
 
 
 def staging_rows(trips: DataFrame) -> DataFrame:
-    """One row per business key with typed coordinates, trip date and member names."""
-    return distinct_trips(
-        trips,
+    """One row per business key with typed coordinates, trip date and member names.
+
+    The key joins its parts without a separator, so on rare occasions two trips
+    share one. The trip that sorts first by these columns then stands for both.
+    """
+    columns = [
         "origin_lon",
         "origin_lat",
         "destination_lon",
@@ -65,7 +67,9 @@ def staging_rows(trips: DataFrame) -> DataFrame:
         "trip_date",
         "region_member",
         "datasource_member",
-    ).select(
+    ]
+    first = trips.groupBy("business_key").agg(F.min(F.struct(*columns)).alias("trip"))
+    return first.select("business_key", "trip.*").select(
         F.col("origin_lon").alias("origin_coord_x"),
         F.col("origin_lat").alias("origin_coord_y"),
         F.col("destination_lon").alias("destination_coord_x"),

@@ -101,14 +101,15 @@ def sample_trips_per_region(spark: SparkSession, folder: str, fraction: float =
 
 
 def cluster_similar_trips(
-    spark: SparkSession, folder: str, k: int = 8, time_weight: float = 0.05, max_iterations: int = 20
+    spark: SparkSession, folder: str, k: int = 8, time_weight: float = 0.05, max_iterations: int = 200
 ) -> DataFrame:
     """K-means clusters of each region's distinct trips.
 
     Features are the origin and destination coordinates (degrees) and the
     start time of day as a point on a circle of radius ``time_weight``
     degrees, so 23:50 and 00:10 are close. One row per region and cluster:
-    its trips, centroid coordinates and mean start time (hours, circular).
+    its trips, centroid coordinates, mean start time (hours, circular) and
+    whether the clustering had settled when it stopped.
     """
     trips = distinct_trips(
         landing_trips(spark, folder),
@@ -142,4 +143,5 @@ def cluster_similar_trips(
         F.col("destination_lon").alias("destination_x"),
         F.col("destination_lat").alias("destination_y"),
         mean_hour.alias("mean_start_hour"),
+        F.lit(result.converged).alias("converged"),
     )

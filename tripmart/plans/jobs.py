@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions import utc_date
 from tripmart.operators import quality, star
 from tripmart.operators.ids import number_rows
 from tripmart.operators.trips import classified, enrich, processed_rows, staged, trips_from_processed
 from tripmart.schemas import NULL_TOKENS
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, checkpointed
 from tripmart.sources import mart_store, zones
 from tripmart.sources.mart_store import MartTables
 
@@ -53,20 +54,29 @@ class Zones:
 
 
 def ingest(
-    landing: DataFrame, staging_zone: str, null_tokens: Sequence[str] = NULL_TOKENS, mode: str = "append"
+    landing: DataFrame,
+    staging_zone: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    mode: str = "append",
+    malformed_zone: str | None = None,
 ) -> None:
     """Append landing rows to staging: text kept as is, null tokens to NULL, by UTC ingest date.
 
     ``mode='overwrite'`` replaces the zone, so a full rebuild can be rerun.
+    Rows of CSV files whose line is ``malformed`` go to ``malformed_zone`` with
+    their text; without one they fail the job before anything is staged.
     """
+    if "malformed" in landing.columns:
+        bad = landing.where(F.col("malformed").isNotNull())
+        landing = landing.where(F.col("malformed").isNull()).drop("malformed")
+        if malformed_zone is not None:
+            bad = bad.select("malformed", "source_file", "landed_at", utc_date(F.col("landed_at")).alias("ingest_date"))
+            bad.write.mode(mode).partitionBy("ingest_date").parquet(malformed_zone)
+        elif sample := bad.select("source_file", "malformed").limit(5).collect():
+            raise RejectedRowsError(f"lines without five fields, e.g. {[tuple(r) for r in sample]}")
     zones.append_staging(staged(landing, null_tokens), staging_zone, mode)
 
 
-def ingest_dates(rows: DataFrame) -> list[dt.date]:
-    """The distinct ingest dates of ``rows`` (one per day, so a short list)."""
-    return sorted(r[0] for r in rows.select("ingest_date").distinct().collect() if r[0] is not None)
-
-
 def process(
     spark: SparkSession,
     zone: Zones,
@@ -83,25 +93,33 @@ def process(
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    rows = zones.read_staging_days(spark, zone.staging, first, last if last is not None else first)
-    checked = classified(rows).persist()
-    try:
-        return _write_snapshots(spark, zone, checked, on_error)
-    finally:
-        checked.unpersist()
+    last = last if last is not None else first
+    checked = classified(zones.read_staging_days(spark, zone.staging, first, last))
+    return _write_snapshots(spark, zone, checked, on_error, str(first), str(last))
 
 
-def _write_snapshots(spark: SparkSession, zone: Zones, checked: DataFrame, on_error: str) -> list[dt.date]:
-    """Write the processed snapshots (and quarantine) of every ingest date in ``checked``."""
+def _write_snapshots(
+    spark: SparkSession, zone: Zones, checked: DataFrame, on_error: str, first: str = "", last: str = "~"
+) -> list[dt.date]:
+    """Write the processed snapshots (and quarantine) of the staged ingest dates from ``first`` to ``last``.
+
+    Dates in that range that are not staged any more lose their old snapshots.
+    ``checked`` is read once per zone: parsing the columnar staging zone again
+    costs less than keeping all of its rows.
+    """
     if on_error == "fail":
         sample = checked.where(F.col("reason").isNotNull()).select("source_file", "reason").limit(5).collect()
         if sample:
             raise RejectedRowsError(f"rows that cannot be loaded, e.g. {[tuple(r) for r in sample]}")
-    days = ingest_dates(checked)
-    zones.replace_processed(spark, processed_rows(enrich(checked)), zone.processed, days)
+
+    def days_of(path: str) -> list[dt.date]:
+        return sorted(day for day in zones.existing_days(spark, path) if first <= day.isoformat() <= last)
+
+    zones.replace_processed(spark, processed_rows(enrich(checked)), zone.processed, days_of(zone.processed))
     if on_error == "quarantine":
-        zones.replace_quarantine(spark, checked.where(F.col("reason").isNotNull()), zone.quarantine, days)
-    return days
+        bad = checked.where(F.col("reason").isNotNull())
+        zones.replace_quarantine(spark, bad, zone.quarantine, days_of(zone.quarantine))
+    return days_of(zone.staging)
 
 
 def _max_id(df: DataFrame) -> int:
@@ -115,14 +133,14 @@ def build_mart(trips: DataFrame) -> MartTables:
     The distinct trips are checkpointed once; dimensions and facts are all
     derived from that copy, so the input is scanned a single time.
     """
-    rows = star.staging_rows(trips).checkpoint(eager=True)
+    rows = checkpointed(star.staging_rows(trips))
     count = rows.count()
     d_region = star.number_members(rows.select(F.col("region").alias("region_name")), "region_name")
     d_datasource = star.number_members(rows.select("datasource"), "datasource")
     d_date = star.with_date_parts(star.number_members(rows.select("date"), "date"))
     # Numbering shuffles the facts once; the numbered copy then feeds the
     # checks and both fact tables.
-    staging = star.fact_staging(rows, count=count).checkpoint(eager=True)
+    staging = checkpointed(star.fact_staging(rows, count=count))
     lookups = star.lookups_from_dimensions(d_region, d_datasource, d_date)
     facts = star.fact_rows(star.resolve_keys(staging, lookups))
     return MartTables(d_region, d_datasource, d_date, staging, facts)
@@ -222,11 +240,11 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     of known members costs a single anti join.
     """
     current = mart_store.read_mart(spark, mart)
-    rows = star.staging_rows(trips).checkpoint(eager=True)
+    rows = checkpointed(star.staging_rows(trips))
     count = rows.count()
     lookups = star.lookups_from_dimensions(current.d_region, current.d_datasource, current.d_date)
     known = broadcast_if_small(_known_members(lookups))
-    fresh_members = _candidate_members(rows).join(known, ["kind", "member"], "left_anti").checkpoint(eager=True)
+    fresh_members = checkpointed(_candidate_members(rows).join(known, ["kind", "member"], "left_anti"))
     kinds = {r[0] for r in fresh_members.select("kind").distinct().collect()}
     if "region" in kinds:
         names = fresh_members.where(F.col("kind") == "region").select(F.col("member").alias("region_name"))
@@ -243,10 +261,10 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
 
     merged = mart_store.read_mart(spark, mart)
     lookups = star.lookups_from_dimensions(merged.d_region, merged.d_datasource, merged.d_date)
-    fresh = star.unseen(rows, current.f_trips, rows=count).checkpoint(eager=True)
+    fresh = checkpointed(star.unseen(rows, current.f_trips, rows=count))
     fresh_count = fresh.count()
     staging = star.fact_staging(fresh, start=_max_id(current.f_trips), count=fresh_count)
-    facts = star.fact_rows(star.resolve_keys(staging, lookups)).checkpoint(eager=True)
+    facts = checkpointed(star.fact_rows(star.resolve_keys(staging, lookups)))
     mart_store.write_table(star.fact_staging(rows, count=count), mart, "f_trips_staging", "overwrite")
     if fresh_count:
         mart_store.write_table(facts, mart, "f_trips", "append")
@@ -273,14 +291,11 @@ def rebuild(spark: SparkSession, landing: DataFrame, zone: Zones) -> MartTables:
     rerunning after an interruption leaves no trace of the stopped run.
     """
     ingest(landing, zone.staging, mode="overwrite")
-    # One classification of the staged rows feeds both the processed zone
-    # and the mart; the processed zone's many small folders are not read back.
-    checked = classified(zones.read_staging(spark, zone.staging)).persist()
-    try:
-        _write_snapshots(spark, zone, checked, on_error="quarantine")
-        return load_replace(enrich(checked), zone.mart)
-    finally:
-        checked.unpersist()
+    # The mart is built from the staged rows too; the processed zone's many
+    # small folders are not read back.
+    checked = classified(zones.read_staging(spark, zone.staging))
+    _write_snapshots(spark, zone, checked, on_error="quarantine")
+    return load_replace(enrich(checked), zone.mart)
 
 
 def backfill(
@@ -288,7 +303,7 @@ def backfill(
 ) -> list[dt.date]:
     """Reprocess a range of ingest dates (default: all staged dates), quarantining bad rows."""
     if first is None or last is None:
-        days = ingest_dates(zones.read_staging(spark, zone.staging))
+        days = sorted(zones.existing_days(spark, zone.staging))
         if not days:
             return []
         first = days[0] if first is None else first

@@ -20,6 +20,7 @@ from tripmart.functions import grid_cell, hours_between
 from tripmart.operators.trips import classified, distinct_trips, enrich, keys_by_ingest_date, staged
 from tripmart.plans.trip_queries import landing_trips
 from tripmart.plans.trip_sql import with_trips
+from tripmart.session import checkpointed
 from tripmart.sources import tables
 
 # Grid cell size for route and similar-trip reports, in degrees.
@@ -86,7 +87,7 @@ def _region_days(spark: SparkSession, folder: str) -> DataFrame:
     """
     trips = distinct_trips(landing_trips(spark, folder), "region_member", "trip_date")
     counts = trips.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date")).agg(_count())
-    return counts.checkpoint(eager=True)
+    return checkpointed(counts)
 
 
 def _span(region_days: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -400,7 +401,7 @@ def daily_trips_moving_avg(spark: SparkSession, folder: str, days: int = 7) -> D
     no single-partition window. Days before the span's start are not counted.
     """
     trips = distinct_trips(landing_trips(spark, folder), "trip_date")
-    per_day = trips.groupBy(F.col("trip_date").alias("date")).agg(_count()).checkpoint(eager=True)
+    per_day = checkpointed(trips.groupBy(F.col("trip_date").alias("date")).agg(_count()))
     first, last = _span(per_day)
     if first is None:
         return per_day.select("date", "trips", F.lit(None).cast("double").alias("avg_7d"))

@@ -14,6 +14,7 @@ from tripmart.operators import star
 from tripmart.operators.trips import TRIP_IDENTITY, accepted_trips, distinct_trips, rejected, staged
 from tripmart.plans.jobs import build_mart
 from tripmart.plans.trip_sql import ACCEPTED_TRIPS_CTE, POINT_SQL, with_trips
+from tripmart.session import checkpointed
 from tripmart.sources import tables
 
 
@@ -160,7 +161,7 @@ FROM (SELECT DISTINCT trip_date FROM trips)"""
 
 def fact_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Staging fact rows: one per distinct trip, numbered by business key."""
-    rows = star.staging_rows(landing_trips(spark, folder)).checkpoint(eager=True)
+    rows = checkpointed(star.staging_rows(landing_trips(spark, folder)))
     return star.fact_staging(rows, count=rows.count())
 
 

@@ -4,7 +4,8 @@ Each file has a header naming the five text fields in order. The reader
 declares all five as text, so no value is ever guessed into a number or
 date, and it checks every file's header against that schema: a file with a
 missing or reordered column fails the read instead of being mislabelled.
-Where the rows came from is recovered from the file metadata.
+Lines with fewer or more fields keep their text in ``malformed``, so that none
+of it is lost. Where the rows came from is recovered from the file metadata.
 """
 
 from __future__ import annotations
@@ -13,26 +14,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.schemas import RAW_COLUMNS, RAW_SCHEMA
 
+# How landing files are written, for batch and streaming readers alike. Quoted
+# values may hold line breaks, so a file is read by one task.
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "encoding": "UTF-8",
+    "multiLine": True,
+    "columnNameOfCorruptRecord": "malformed",
+}
+CSV_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("malformed", T.StringType())])
+
 
 def read_landing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Landing rows of the CSV files at ``paths``, as text, with ``source_file`` and ``landed_at``.
+    """Landing rows of the CSV files at ``paths``, as text, with ``malformed``, ``source_file`` and ``landed_at``.
 
+    ``malformed`` is the text of a line that does not have five fields, else NULL.
     ``landed_at`` is the file's modification time, which an object store sets
     on upload.
     """
-    raw = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-    )
-    return raw.select(
+    reader = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
+    return with_file(reader.csv(list(paths) if not isinstance(paths, str) else paths))
+
+
+def with_file(rows: DataFrame) -> DataFrame:
+    """Add the file that each row was read from and the file's upload time."""
+    return rows.select(
         *RAW_COLUMNS,
+        "malformed",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

@@ -35,7 +35,12 @@ def decode_records(records: DataFrame, apply_null_tokens: bool = True) -> DataFr
     afterwards (which applies null tokens) can leave them out here.
     """
     text = F.col("data").cast("string")
-    payload = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # The parser ignores what follows the first value; inside a list and an
+    # object, a second value or loose text makes the whole invalid.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
+    payload = F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(text))
     with_payload = records.select("*", F.make_valid_utf8(text).alias("text"), payload.alias("_payload"))
     # Each step reads the previous step's columns, so every variant
     # expression is evaluated once per record.

@@ -4,8 +4,7 @@
   exactly-once file sink; a connector for a message service takes its place
   in deployment.
 - ``consume_records``: the record stream to staged rows and quarantined
-  records. Redeliveries are dropped by key with streaming state, so the check
-  costs one state lookup per record however long the history.
+  records. Redeliveries are found among the records of the same arrival dates.
 - ``count_arrivals``: records per shard and arrival hour.
 - ``count_trips_per_region_day``: distinct fingerprints per region and trip
   date, late trips included (state holds every fingerprint seen).
@@ -36,6 +35,9 @@ AVAILABLE_NOW = {"availableNow": True}
 
 RECORD_KEY = ["shard_id", "sequence_number"]
 
+# What tells where a quarantined row came from, as far as the stream has it.
+QUARANTINED_ORIGIN = [*RECORD_KEY, "arrived_at", "text", "source_file", "ingest_date"]
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -73,9 +75,12 @@ def publish_records(
 STAGED_RECORD_DDL = (
     "shard_id STRING, sequence_number STRING, partition_key STRING, arrived_at TIMESTAMP, "
     + ", ".join(f"{c} STRING" for c in RAW_COLUMNS)
-    + ", batch INT, ingest_date DATE"
+    + ", ingest_date DATE, batch INT"
+)
+QUARANTINED_RECORD_DDL = (
+    "shard_id STRING, sequence_number STRING, arrived_at TIMESTAMP, reason STRING, data STRING, "
+    "ingest_date DATE, batch INT"
 )
-QUARANTINED_RECORD_DDL = "shard_id STRING, sequence_number STRING, arrived_at TIMESTAMP, reason STRING, data STRING, batch INT"
 
 
 def consume_records(
@@ -83,35 +88,41 @@ def consume_records(
 ) -> StreamingQuery:
     """Land readable records as staged text rows (by UTC arrival date) and quarantine the rest.
 
-    A record is its (shard_id, sequence_number); copies of it are dropped by
-    streaming deduplication. Producer resends are different records and keep
+    A record is its (shard_id, sequence_number). Copies of a record are equal in
+    every column, so they share an arrival date: each batch is compared with the
+    records of its own arrival dates only, however long the history, and no
+    streaming state is kept. Producer resends are different records and keep
     their own rows.
     """
-    firsts = record_stream.dropDuplicates(RECORD_KEY)
+
+    def write(rows: DataFrame, zone: str, batch_id: int) -> None:
+        # A batch that is run again replaces what it wrote before.
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("ingest_date", "batch").parquet(zone)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch).persist()
+        firsts = batch.withColumn("ingest_date", utc_date(F.col("arrived_at"))).dropDuplicates(RECORD_KEY)
+        days = [row[0] for row in firsts.select("ingest_date").distinct().collect()]
+        for zone, columns in ((staging, STAGED_RECORD_DDL), (quarantine, QUARANTINED_RECORD_DDL)):
+            known = read_batches(spark, zone, columns).where(F.col("ingest_date").isin(days) & (F.col("batch") != batch_id))
+            firsts = firsts.join(known.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        decoded = decode_records(firsts).persist()
         try:
-            (
-                decoded.where(F.col("reason").isNull())
-                .select(
-                    "shard_id", "sequence_number", "partition_key", "arrived_at", *RAW_COLUMNS,
-                    utc_date(F.col("arrived_at")).alias("ingest_date"),
-                )
-                .write.mode("overwrite")
-                .partitionBy("ingest_date")
-                .parquet(batch_folder(staging, batch_id))
+            readable = decoded.where(F.col("reason").isNull())
+            write(
+                readable.select(*RECORD_KEY, "partition_key", "arrived_at", *RAW_COLUMNS, "ingest_date"), staging, batch_id
             )
-            (
-                decoded.where(F.col("reason").isNotNull())
-                .select("shard_id", "sequence_number", "arrived_at", "reason", F.col("text").alias("data"))
-                .write.mode("overwrite")
-                .parquet(batch_folder(quarantine, batch_id))
+            unreadable = decoded.where(F.col("reason").isNotNull())
+            write(
+                unreadable.select(*RECORD_KEY, "arrived_at", "reason", F.col("text").alias("data"), "ingest_date"),
+                quarantine,
+                batch_id,
             )
         finally:
             decoded.unpersist()
 
-    return _start(firsts, checkpoint, trigger, fn=write_batch).start()
+    return _start(record_stream, checkpoint, trigger, fn=write_batch).start()
 
 
 def _overwrite_result(out: str) -> Callable[[DataFrame, int], None]:
@@ -183,16 +194,16 @@ def merge_stream_into_mart(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if records:
             rows = decode_records(batch, apply_null_tokens=False).select(
-                *RAW_COLUMNS, F.col("reason").alias("_record_reason")
+                *RAW_COLUMNS, *RECORD_KEY, "arrived_at", "text", F.col("reason").alias("_record_reason")
             )
         else:
-            rows = batch.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("_record_reason"))
+            rows = batch.withColumn("_record_reason", F.lit(None).cast("string"))
         checked = classified(staged(rows)).persist()
         try:
             reason = F.coalesce(F.col("_record_reason"), F.col("reason"))
             (
                 checked.where(reason.isNotNull())
-                .select(*RAW_COLUMNS, reason.alias("reason"))
+                .select(*[c for c in QUARANTINED_ORIGIN if c in checked.columns], *RAW_COLUMNS, reason.alias("reason"))
                 .write.mode("overwrite")
                 .parquet(batch_folder(quarantine, batch_id))
             )
