@@ -70,9 +70,9 @@ def ingest(
         bad = landing.where(F.col("malformed").isNotNull())
         landing = landing.where(F.col("malformed").isNull()).drop("malformed")
         if malformed_zone is not None:
-            bad = bad.select("malformed", "source_file", "landed_at", utc_date(F.col("landed_at")).alias("ingest_date"))
+            bad = bad.withColumn("ingest_date", utc_date(F.col("landed_at")))
             bad.write.mode(mode).partitionBy("ingest_date").parquet(malformed_zone)
-        elif sample := bad.select("source_file", "malformed").limit(5).collect():
+        elif sample := bad.select("source_file", "region", "malformed").limit(5).collect():
             raise RejectedRowsError(f"lines without five fields, e.g. {[tuple(r) for r in sample]}")
     zones.append_staging(staged(landing, null_tokens), staging_zone, mode)
 

@@ -17,8 +17,8 @@ from tripmart.operators import quality, star
 from tripmart.operators.trips import distinct_trips
 from tripmart.plans.trip_queries import landing_trips
 from tripmart.plans.trip_sql import with_trips
-from tripmart.session import broadcast_if_small
-from tripmart.sources import tables
+from tripmart.session import broadcast_if_small, work_dir
+from tripmart.sources import mart_store, tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -342,3 +342,14 @@ UNION ALL
 SELECT sk_business, 'date_differs', strftime(m_date, '%Y-%m-%d'), strftime(trip_date, '%Y-%m-%d'), rows
 FROM joined WHERE business_key IS NOT NULL AND m_date IS DISTINCT FROM trip_date"""
 )
+
+
+def compact_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table rewritten into fewer files by trip date, as read back."""
+    path = f"{work_dir(spark, 'compact')}/f_trips"
+    mart_store.compact_facts(tables.mart_trips(spark, folder), tables.mart_dates(spark, folder), path)
+    return mart_store.read_compacted(spark, path)
+
+
+COMPACT_FACT_TABLE_SQL = """SELECT f.id, f.origin, f.destination, f.sk_region, f.sk_datasource, f.sk_date, f.sk_business, d.date
+FROM mart_trips f LEFT JOIN mart_dates d ON f.sk_date = d.id"""

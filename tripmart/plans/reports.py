@@ -150,6 +150,33 @@ FROM keys GROUP BY ALL"""
 )
 
 
+ROUTE = ["origin_cell_x", "origin_cell_y", "destination_cell_x", "destination_cell_y"]
+
+
+def route_hourly_profile(spark: SparkSession, folder: str, cell: float = DEFAULT_CELL) -> DataFrame:
+    """When each route is used: its trips per region and start hour, ranked within the hour.
+
+    A route joins two grid cells. ``hour_share`` is the hour's part of the
+    route's trips in the region.
+    """
+    trips = group_similar_trips(spark, folder, cell).select("region", "hour", *ROUTE, "trips")
+    busiest = Window.partitionBy("region", "hour").orderBy(F.desc("trips"))
+    whole = Window.partitionBy("region", *ROUTE)
+    return (
+        trips.withColumn("rank", F.rank().over(busiest).cast("int"))
+        .withColumn("route_trips", F.sum("trips").over(whole))
+        .withColumn("hour_share", F.col("trips") / F.col("route_trips"))
+    )
+
+
+ROUTE_HOURLY_PROFILE_SQL = f"""WITH grouped AS ({GROUP_SIMILAR_TRIPS_SQL})
+SELECT region, hour, {", ".join(ROUTE)}, trips,
+       CAST(rank() OVER (PARTITION BY region, hour ORDER BY trips DESC) AS INTEGER) AS rank,
+       CAST(sum(trips) OVER (PARTITION BY region, {", ".join(ROUTE)}) AS BIGINT) AS route_trips,
+       trips / sum(trips) OVER (PARTITION BY region, {", ".join(ROUTE)}) AS hour_share
+FROM grouped"""
+
+
 def duplicate_rate_per_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date: rows, accepted rows, distinct trips, trips new to the history, and the repeat share.
 

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.schemas import MART_TABLES
+from tripmart.session import broadcast_if_small
 
 
 def table_location(mart: str, table: str) -> str:
@@ -65,6 +67,27 @@ def write_mart(tables: MartTables, mart: str, mode: str) -> None:
         write_table(df, mart, table, mode)
 
 
+def compact_facts(facts: DataFrame, dates: DataFrame, path: str) -> None:
+    """Write all ``facts`` to ``path`` by trip date, in as few files as their sizes allow.
+
+    Rows stay as they are, repeats included. Facts whose date is unknown share
+    one partition. A large date is split over several tasks.
+    """
+    known = dates.select(F.col("id").alias("sk_date"), "date")
+    (
+        facts.join(broadcast_if_small(known), "sk_date", "left")
+        .select(*[f.name for f in MART_TABLES["f_trips"].fields], "date")
+        .hint("rebalance", "date")
+        .write.partitionBy("date")
+        .parquet(path)
+    )
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """Facts written by ``compact_facts``; a filter on ``date`` reads only its partitions."""
+    return spark.read.schema(T.StructType([*MART_TABLES["f_trips"].fields, T.StructField("date", T.DateType())])).parquet(path)
+
+
 def existing_mart(
     d_region: DataFrame, d_datasource: DataFrame, d_date: DataFrame, f_trips: DataFrame, spark: SparkSession
 ) -> MartTables:
