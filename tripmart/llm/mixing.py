@@ -64,8 +64,12 @@ def source_targets(sizes: DataFrame, shares: Sequence[float], most_epochs: int =
         .withColumn("level", F.col("left") / F.col("others"))
         .withColumn("free", F.col("level") * F.col("weight") < F.col("limit"))
         # The first source below its limit fixes the level for all after it.
-        .withColumn("level", F.first(F.when(F.col("free"), F.col("level")), ignorenulls=True).over(
-            by_limit.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "level",
+            F.first(F.when(F.col("free"), F.col("level")), ignorenulls=True).over(
+                by_limit.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
         .withColumn("target", F.coalesce(F.least("limit", F.col("level") * F.col("weight")), F.col("limit")))
         .select("source", "source_size", "target")
     )
@@ -84,7 +88,8 @@ def mix_sources(
 
     Returns one row per input row: ``id_col``, ``size`` in words, ``source_size``,
     ``target`` (words wanted of its source; see ``source_targets``) and ``copies``.
-    A source's documents are taken whole, so its total differs from the target by half of a document at most.
+    A source's documents are taken whole, so its total differs from the target
+    by half of a document at most.
     Null sources form one source. Null and empty texts have no words; they come
     with every complete epoch. A source without any words is left out. Rows that are equal draw equal keys and count one after the other.
     The same input and ``seed`` give the same mix.
@@ -127,7 +132,8 @@ def mix_sources(
     in_last = F.col("range") == F.col("last.range")
     # Documents outside the last range need no order: each is a group of its own.
     alone = F.when(in_last, F.lit(0)).otherwise(F.xxhash64("id", "key"))
-    upto = F.sum("size").over(Window.partitionBy("name", "range", alone).orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0))
+    by_key = Window.partitionBy("name", "range", alone).orderBy("key", "id")
+    upto = F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
     taken = F.when(in_last, F.col("last.before") + upto - F.col("size") / 2 <= F.col("budget")).otherwise(
         F.coalesce(F.col("range") < F.col("last.range"), F.lit(True))
     )

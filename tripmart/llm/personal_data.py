@@ -23,7 +23,6 @@ KINDS = ("email", "ip", "card", "phone")
 
 Span = tuple[str, int, int]
 
-_LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A run of digits is tried from its start only: later starts fail or succeed with it.
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -36,7 +35,7 @@ LOOKALIKES = {
     "т": "t", "у": "y", "х": "x", "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P",
     "С": "C", "Т": "T", "Х": "X", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
     "υ": "u", "χ": "x",
-}
+}
 _FULL_WIDTH = {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
 _ONE_TO_ONE = str.maketrans(LOOKALIKES) | _FULL_WIDTH | {"‐": "-", "‑": "-", "–": "-", " ": " "}
 _ONE_TO_ONE = {ord(k) if isinstance(k, str) else k: v for k, v in _ONE_TO_ONE.items()}
@@ -45,7 +44,7 @@ _LOOKALIKE = re.compile("[" + re.escape("".join(map(chr, _ONE_TO_ONE))) + "]")
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
     "eight": "8", "nine": "9",
-}
+}
 
 _LABEL = r"[A-Za-z0-9-]+"
 _AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\s(?:at|@)\s|@)"
@@ -101,9 +100,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``kind``, ``start`` and ``end`` in code points, without and with disguised
     identifiers. Null and empty texts have none.
     """
-    span = T.StructType([T.StructField("kind", T.StringType()), *(T.StructField(c, T.IntegerType()) for c in ("start", "end"))])
+    places = [T.StructField(c, T.IntegerType()) for c in ("start", "end")]
+    spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *places]))
     schema = T.StructType(
-        [docs.select(id_col).schema[0], T.StructField("plain", T.ArrayType(span)), T.StructField("spans", T.ArrayType(span))]
+        [docs.select(id_col).schema[0], T.StructField("plain", spans), T.StructField("spans", spans)]
     )
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -68,7 +68,8 @@ def simhash(text: bytes, shingle: int) -> int:
     last = min(shingle, len(words)) - 1
     total, counts = len(words) - last, np.zeros(BITS, np.int64)
     for at in range(0, total, _BLOCK):
-        spans = zip(starts[at : min(at + _BLOCK, total)].tolist(), ends[at + last : at + last + _BLOCK].tolist(), strict=True)
+        until = min(at + _BLOCK, total)
+        spans = zip(starts[at:until].tolist(), ends[at + last : until + last].tolist(), strict=True)
         hashes = np.fromiter(
             map(xxhash.xxh64_intdigest, (joined[a:b] for a, b in spans), repeat(HASH_SEED)), np.dtype("<u8")
         )

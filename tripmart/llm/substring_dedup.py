@@ -239,7 +239,12 @@ def _removal(length: int):
                     words = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                [
+                    batch.column("id"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(removed, pa.int64()),
+                    pa.array(kept, pa.binary()).cast(pa.string()),
+                ],
                 names=["id", "n_words", "n_removed", "kept_text"],
             )
 
