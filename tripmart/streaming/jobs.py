@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-- ``publish_records``: landing rows to trip records (T2/T3), through an
+- ``publish_records``: landing rows to trip records, through an
   exactly-once file sink; a connector for a message service takes its place
   in deployment.
 - ``consume_records``: the record stream to staged rows and quarantined
