@@ -1,5 +1,6 @@
-"""Named reports about how data was delivered: name variants, files delivered
-twice and records resent by producers."""
+"""Named reports about how data was delivered: name variants and the trips they
+double, files delivered twice, what repeated uploads changed, and records resent
+by producers."""
 
 from __future__ import annotations
 
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.trips import staged
-from tripmart.plans.trip_sql import ACCEPTED_TRIPS_CTE
+from tripmart.plans.trip_queries import landing_trips
+from tripmart.plans.trip_sql import ACCEPTED_TRIPS_CTE, with_trips
 from tripmart.schemas import RAW_COLUMNS
+from tripmart.session import broadcast_if_small, checkpointed, read_table
 from tripmart.sources import tables
+from tripmart.sources.uploaded_files import read_uploaded
 
 
 @F.pandas_udf(T.StringType())
@@ -61,6 +65,98 @@ SELECT field, value, canonical, rows FROM counted
 WHERE (field, canonical) IN (SELECT field, canonical FROM counted GROUP BY ALL HAVING count(*) >= 2)"""
 
 
+def double_counted_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that got several business keys because their names or numbers were written differently.
+
+    Coordinates are compared as numbers and names in canonical form. The Python
+    step sees each distinct name once; trips get the result by a join.
+    """
+    texts = staged(tables.landing(spark, folder)).select(F.explode(F.array("region", "datasource")).alias("name"))
+    names = broadcast_if_small(
+        checkpointed(texts.where("name is not null").distinct().withColumn("canonical", canonical_name(F.col("name"))))
+    )
+    numbers = ["origin_x", "origin_y", "destination_x", "destination_y"]
+    places = ["origin_lon", "origin_lat", "destination_lon", "destination_lat"]
+    trips = landing_trips(spark, folder).select("business_key", "region", "datasource", "datetime", *numbers, *places).distinct()
+    for field in ("region", "datasource"):
+        canonical = names.select(F.col("name").alias(field), F.col("canonical").alias(f"_{field}"))
+        trips = trips.join(canonical, field, "left").withColumn(f"_{field}", F.coalesce(f"_{field}", F.lit("")))
+
+    def differs(*columns: str) -> Column:
+        text = F.struct(*columns)
+        return ~F.min(text).eqNullSafe(F.max(text))
+
+    causes = {"region": ["region"], "coordinates": numbers, "datasource": ["datasource"]}
+    return (
+        trips.groupBy("_region", "_datasource", "datetime", *places)
+        .agg(
+            F.sort_array(F.collect_set("business_key")).alias("business_keys"),
+            F.array_compact(F.array(*[F.when(differs(*c), F.lit(name)) for name, c in causes.items()])).alias("causes"),
+        )
+        .where(F.size("business_keys") >= 2)
+        .select(F.get("business_keys", F.lit(0)).alias("first_key"), "business_keys", F.size("business_keys").alias("n_keys"), "causes")
+    )
+
+
+def _canonical_sql(name: str) -> str:
+    return f"lower(regexp_replace(nfc_normalize(coalesce({name}, '')), '^\\s+|\\s+$', '', 'g'))"
+
+
+DOUBLE_COUNTED_TRIPS_SQL = with_trips(
+    f"""SELECT min(business_key) AS first_key, list_sort(list(DISTINCT business_key)) AS business_keys,
+       CAST(count(DISTINCT business_key) AS INTEGER) AS n_keys,
+       list_filter([CASE WHEN count(DISTINCT coalesce('=' || region, '')) > 1 THEN 'region' END,
+                    CASE WHEN count(DISTINCT [origin_x, origin_y, destination_x, destination_y]) > 1 THEN 'coordinates' END,
+                    CASE WHEN count(DISTINCT coalesce('=' || datasource, '')) > 1 THEN 'datasource' END],
+                   lambda cause: cause IS NOT NULL) AS causes
+FROM trips
+GROUP BY {_canonical_sql("region")}, {_canonical_sql("datasource")}, datetime,
+         origin_lon, origin_lat, destination_lon, destination_lat
+HAVING count(DISTINCT business_key) > 1"""
+)
+
+
+def changed_lines(files: DataFrame) -> DataFrame:
+    """Row by row, how a repeated upload (``name_retry1.csv``) differs from its original (``name.csv``).
+
+    ``files`` are whole uploaded files. Only files that have a partner are
+    parsed, each once; the rows of both then meet by original and row number.
+    """
+    names = files.select("source_file")
+    retries = names.where(F.col("source_file").endswith("_retry1.csv")).select(
+        F.col("source_file").alias("retry"), F.regexp_replace("source_file", r"_retry1\.csv\z", ".csv").alias("original")
+    )
+    pairs = retries.join(names, retries.original == names.source_file, "left_semi")
+    # A retry can have a retry of its own, so a file may stand on both sides.
+    sides = pairs.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("original").alias("source_file"), "original", F.lit("first").alias("side")),
+                F.struct(F.col("retry").alias("source_file"), "original", F.lit("retry").alias("side")),
+            )
+        )
+    )
+    rows = read_uploaded(files.join(sides.select("source_file").distinct(), "source_file", "left_semi"))
+    line = F.struct("reason", *RAW_COLUMNS)
+    both = (
+        rows.join(sides, "source_file")
+        .groupBy(F.col("original").alias("source_file"), "row_no")
+        .agg(*[F.first(F.when(F.col("side") == side, line), ignorenulls=True).alias(side) for side in ("first", "retry")])
+    )
+    columns = F.array_compact(
+        F.array(*[F.when(~F.col(f"first.{c}").eqNullSafe(F.col(f"retry.{c}")), F.lit(c)) for c in RAW_COLUMNS])
+    )
+    change = F.when(F.col("first").isNull(), "added").when(F.col("retry").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("first").eqNullSafe(F.col("retry"))).select(
+        "source_file", "row_no", change.alias("change"), F.when(change == "changed", columns).alias("changed_columns")
+    )
+
+
+def compare_retried_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the repeated upload of a landing file added, removed or changed."""
+    return changed_lines(read_table(spark, folder, "landing_files"))
+
+
 def _row_hash(seed: int) -> Column:
     """A 64-bit hash of the five text fields that tells NULL from any text."""
     parts = []

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripmart.schemas import MART_TABLES
 from tripmart.session import broadcast_if_small
+from tripmart.sources import tables
 
 
 def table_location(mart: str, table: str) -> str:
@@ -101,6 +102,26 @@ def existing_mart(
     )
 
 
+def stored_mart(spark: SparkSession, folder: str) -> MartTables:
+    """The mart that the ``mart_*`` tables of ``folder`` hold."""
+    return existing_mart(
+        tables.mart_regions(spark, folder),
+        tables.mart_datasources(spark, folder),
+        tables.mart_dates(spark, folder),
+        tables.mart_trips(spark, folder),
+        spark,
+    )
+
+
+def named_facts(mart: MartTables) -> DataFrame:
+    """The facts with the names of the members that their keys name."""
+    return (
+        mart.f_trips.join(broadcast_if_small(mart.d_region.withColumnRenamed("id", "sk_region")), "sk_region")
+        .join(broadcast_if_small(mart.d_datasource.withColumnRenamed("id", "sk_datasource")), "sk_datasource")
+        .join(broadcast_if_small(mart.d_date.withColumnRenamed("id", "sk_date")), "sk_date")
+    )
+
+
 def register_catalog(spark: SparkSession, mart: str, database: str = "tripmart") -> list[str]:
     """Register the mart's tables in the session catalog as Parquet tables over their folders.
 
