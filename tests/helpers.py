@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tripmart.schemas import LANDING_SCHEMA
+from pyspark.sql import Row
+
+from tripmart.schemas import LANDING_SCHEMA, MART_TABLES
+from tripmart.sources import mart_store
 
 UTC = dt.timezone.utc
 
@@ -30,3 +33,25 @@ BATCH_B = [
     ("Accra", "POINT (-9.15 38.72)", "POINT (-9.10 38.75)", "2024-03-05 07:08:09", "app"),
     ("Quito", "POINT (-78.50 -0.22)", "POINT (-78.48 -0.18)", "2024-02-29 00:00:00", "kiosk"),
 ]
+
+
+def broken_mart(spark):
+    """A made-up mart with twin members, a doubled trip and incomplete facts."""
+    here, there, half = Row(x=1.0, y=2.0), Row(x=3.0, y=4.0), Row(x=1.0, y=None)
+    day = dt.date(2024, 3, 5)
+    facts = [
+        (9, here, there, 2, 1, 1, "b"),  # names a twin of region 1
+        (7, here, there, 1, 1, 3, "b"),  # the same trip, with a smaller id and a twin date
+        (4, there, here, 3, 1, 1, "a"),
+        (5, here, there, 1, 1, 2, "c"),  # a date that is no date
+        (6, half, there, 1, 1, 1, "d"),
+        (6, here, there, 8, 1, 1, "e"),  # an unknown region
+        (8, here, there, 1, 1, 1, None),
+    ]
+    return mart_store.existing_mart(
+        spark.createDataFrame([(1, "Lisbon "), (2, "Lisbon"), (3, None), (4, "")], MART_TABLES["d_region"]),
+        spark.createDataFrame([(1, "app")], MART_TABLES["d_datasource"]),
+        spark.createDataFrame([(1, day, 2024, 3, 5), (2, None, None, None, None), (3, day, 2024, 3, 5)], MART_TABLES["d_date"]),
+        spark.createDataFrame(facts, MART_TABLES["f_trips"]),
+        spark,
+    )

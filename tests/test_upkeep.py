@@ -6,9 +6,8 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Row
 
-from tests.helpers import BATCH_A, BATCH_B, UTC, landing_rows
+from tests.helpers import BATCH_A, BATCH_B, UTC, broken_mart, landing_rows
 from tripmart.functions.times import utc_date
 from tripmart.operators import quality
 from tripmart.operators.trips import accepted_trips, staged
@@ -24,30 +23,9 @@ def _rows(df):
     return sorted(map(str, df.collect()))
 
 
-def _broken_mart(spark):
-    here, there, half = Row(x=1.0, y=2.0), Row(x=3.0, y=4.0), Row(x=1.0, y=None)
-    day = dt.date(2024, 3, 5)
-    facts = [
-        (9, here, there, 2, 1, 1, "b"),  # names a twin of region 1
-        (7, here, there, 1, 1, 3, "b"),  # the same trip, with a smaller id and a twin date
-        (4, there, here, 3, 1, 1, "a"),
-        (5, here, there, 1, 1, 2, "c"),  # a date that is no date
-        (6, half, there, 1, 1, 1, "d"),
-        (6, here, there, 8, 1, 1, "e"),  # an unknown region
-        (8, here, there, 1, 1, 1, None),
-    ]
-    return mart_store.existing_mart(
-        spark.createDataFrame([(1, "Lisbon "), (2, "Lisbon"), (3, None), (4, "")], MART_TABLES["d_region"]),
-        spark.createDataFrame([(1, "app")], MART_TABLES["d_datasource"]),
-        spark.createDataFrame([(1, day, 2024, 3, 5), (2, None, None, None, None), (3, day, 2024, 3, 5)], MART_TABLES["d_date"]),
-        spark.createDataFrame(facts, MART_TABLES["f_trips"]),
-        spark,
-    )
-
-
 def test_repair_merges_twins_and_sets_incomplete_facts_aside(spark):
     root = work_dir(spark, "test-repair")
-    upkeep.repair(_broken_mart(spark), f"{root}/mart", f"{root}/aside")
+    upkeep.repair(broken_mart(spark), f"{root}/mart", f"{root}/aside")
     fixed = mart_store.read_mart(spark, f"{root}/mart")
     assert _rows(fixed.d_region) == _rows(spark.createDataFrame([(1, "Lisbon"), (3, "")], MART_TABLES["d_region"]))
     assert [tuple(r)[3:] for r in fixed.f_trips.orderBy("id").collect()] == [(3, 1, 1, "a"), (1, 1, 1, "b")]
