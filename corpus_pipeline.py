@@ -20,37 +20,45 @@ from tripmart.session import read_table, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Null and empty texts are scored too."""
     machine = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
-    scored = with_quality(docs, machine, ["n_chars"], name="_score")
-    return scored.where(F.col("_score") >= GOOD_SCORE).select(docs.columns)
+    scored = with_quality(docs.select(F.struct("*").alias("doc")), machine, ["doc.n_chars"], text_col="doc.text")
+    return scored.where(F.col("score") >= GOOD_SCORE).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id.
 
-    Rows that share an id are one document; rows without an id stay.
+    A document without an id stays only if no copy has one. Of repeated rows,
+    equal in id and text, one stays. Null and empty texts are copies of each other.
     """
-    groups = near_duplicates(docs, shingle=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    groups = near_duplicates(rows.select("key", "doc.text"), shingle=3, id_col="key")
+    copies = groups.where("key != component_id").select("key")
+    return rows.dropDuplicates(["key"]).join(copies, "key", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item. Rows without an id stay."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that repeat ten words in a row of a benchmark item, whether or not they have an id."""
+    rows = _keyed(docs)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = find_benchmark_passages(rows.select("key", "doc.text"), benchmark, window=10, id_col="key")
+    return rows.join(found.where("n_hit > 0").select("key"), "key", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 5, 2 and 1 in turn: one row per copy."""
+    """Repeat or leave out documents so that the sources weigh 5, 2 and 1 in turn: one row per copy.
+
+    Repeated rows, equal in id and text, are taken equally often.
+    """
+    rows = _keyed(docs)
     copies = (
-        mix_sources(docs, shares=(5, 2, 1), most_epochs=3)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.max("copies").alias("_copies"))
-        .where("_copies > 0")
+        mix_sources(rows.select("key", "doc.source", "doc.text"), shares=(5, 2, 1), most_epochs=3, id_col="key")
+        .groupBy("key")
+        .agg(F.max("copies").cast("int").alias("copies"))
+        .where("copies > 0")
     )
-    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    return rows.join(copies, "key").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def place(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +66,15 @@ def place(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_shard(docs, SHARDS)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``key`` that differs unless both id and text are equal.
+
+    Keys sort by id, with those of rows without an id last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    return docs.select(key.alias("key"), F.struct("*").alias("doc"))
+
+
 STAGES = [
     ("quality", keep_good),
     ("near_duplicates", keep_one_of_each),

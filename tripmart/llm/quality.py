@@ -188,19 +188,19 @@ def held_out(key: str | Column, folds: int = 5) -> Column:
 def _map_texts(docs: DataFrame, text_col: str, metadata: Sequence[str], kept: list[str], added: str, function) -> DataFrame:
     """``kept`` columns and a new one computed from each text's features."""
     field = T._parse_datatype_string(added)[0]
-    schema = T.StructType([*docs.select(*(F.col(f"`{c}`") for c in kept)).schema, field])
-    # Own names for the inputs, since others may have the same.
-    inputs = [F.col(text_col).alias("_text"), *(F.col(c).cast("double").alias(f"_meta{k}") for k, c in enumerate(metadata))]
+    # The kept columns travel as one, so that their names cannot clash with those of the inputs.
+    inputs = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("kept"),
+        F.col(text_col).alias("text"),
+        F.array(*(F.col(c).cast("double") for c in metadata)).cast("array<double>").alias("numbers"),
+    )
+    schema = T.StructType([inputs.schema["kept"], T.StructField("value", field.dataType)])
     arrow = pa.list_(pa.int32()) if isinstance(field.dataType, T.ArrayType) else pa.float64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, "_text"):
-            numbers = [batch.column(f"_meta{k}").to_pylist() for k in range(len(metadata))]
-            rows = zip(*numbers, strict=True) if numbers else [()] * batch.num_rows
-            texts = utf8_texts(batch.column("_text"))
-            values = [function(features(text, row)) for text, row in zip(texts, rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(kept)], pa.array(values, arrow)], names=[*kept, field.name]
-            )
-
-    return docs.select(*(F.col(f"`{c}`") for c in kept), *inputs).mapInArrow(run, schema)
+        for batch in in_blocks(batches, "text"):
+            rows = zip(utf8_texts(batch.column("text")), batch.column("numbers").to_pylist(), strict=True)
+            values = pa.array([function(features(text, numbers)) for text, numbers in rows], arrow)
+            yield pa.RecordBatch.from_arrays([batch.column("kept"), values], names=["kept", "value"])
+
+    return inputs.mapInArrow(run, schema).select("kept.*", F.col("value").alias(field.name))
