@@ -88,6 +88,28 @@ def test_disguised_identifiers_are_found_at_their_place(text, kind, source):
     assert [(k, text[a:b]) for k, a, b in set(spans) - set(plain)] == [(kind, source)]
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "source", "fragments"),
+    [
+        ("mail jаne@example.com now", "email", "jаne@example.com", ["ne@example.com"]),
+        ("mail jane dot doe@example.com now", "email", "jane dot doe@example.com", ["doe@example.com"]),
+        ("mail jane[.]m (dot) doe@example.com.", "email", "jane[.]m (dot) doe@example.com", ["doe@example.com"]),
+        ("mail jаne@mail.example dot com", "email", "jаne@mail.example dot com", ["ne@mail.example"]),
+        ("call +49 30 12345 six seven.", "phone", "+49 30 12345 six seven", ["+49 30 12345"]),
+    ],
+)
+def test_identifiers_disguised_in_part_are_found_whole(text, kind, source, fragments):
+    plain, spans = all_spans(text)
+    assert [text[a:b] for _, a, b in plain] == fragments and set(plain) < set(spans)
+    assert [(k, text[a:b]) for k, a, b in set(spans) - set(plain)] == [(kind, source)]
+
+
+def test_words_and_dashes_beside_a_plain_identifier_do_not_disguise_it():
+    for text in ("–jane@example.com– was here", "The dot on the map: log in at 10.0.0.1 now"):
+        plain, spans = all_spans(text)
+        assert len(plain) == 1 and spans == plain
+
+
 def test_ordinary_text_has_no_identifiers():
     for text in ("We met at noon. The dot on the map, at home.", "one two three, and four at five", "look at this dot", "Привет, мир"):
         assert all_spans(text) == ([], [])

@@ -40,6 +40,8 @@ _FULL_WIDTH = {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
 _ONE_TO_ONE = str.maketrans(LOOKALIKES) | _FULL_WIDTH | {"‐": "-", "‑": "-", "–": "-", " ": " "}
 _ONE_TO_ONE = {ord(k) if isinstance(k, str) else k: v for k, v in _ONE_TO_ONE.items()}
 _LOOKALIKE = re.compile("[" + re.escape("".join(map(chr, _ONE_TO_ONE))) + "]")
+# Dashes that end a phrase belong to no address beside them.
+_DASHES = "‐‑–"
 
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
@@ -48,10 +50,13 @@ DIGIT_WORDS = {
 
 _LABEL = r"[A-Za-z0-9-]+"
 _AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\s(?:at|@)\s|@)"
-_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s|\.)"
-# An address with its signs spelled out. Running text has "at" without a "dot" after the next word.
-_SPELLED_ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:\sdot\s[A-Za-z0-9._%+-]+)?{_AT}{_LABEL}(?:{_DOT}{_LABEL})+", re.I
+_SPELLED_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)"
+_DOT = rf"(?:{_SPELLED_DOT}|\.)"
+# An address with its signs spelled out is found from its "at", as plain ones are: first what follows, then what
+# leads there, read backwards. Running text has "at" without a "dot" after the next word.
+_SPELLED_DOMAIN = re.compile(rf"(?P<at>{_AT}){_LABEL}(?:{_DOT}(?P<top>{_LABEL}))+", re.I)
+_LOCAL_BACKWARDS = re.compile(
+    r"[A-Za-z0-9._%+-]+(?:(?:\s?[\])}>]\s?(?:tod|\.)\s?[\[({<]\s?|\stod\s)[A-Za-z0-9._%+-]+)*", re.I
 )
 _SIGN = re.compile(rf"({_AT})|({_DOT})", re.I)
 _MAY_BE_SPELLED = re.compile(r"\bdot\b|[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]", re.I)
@@ -81,15 +86,24 @@ def plain_spans(text: str) -> list[Span]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain identifiers, and these together with disguised ones, by kind and then position.
 
-    A disguised identifier counts if it overlaps no plain one.
+    A disguised identifier counts unless another one covers it whole. What is plain of it may count too.
     """
     plain = plain_spans(text)
-    found = list(plain)
+    disguised = set()
     for changed, origins in _undisguised(text):
         for kind, start, end in plain_spans(changed):
             begin, stop = origins(start), origins(end - 1, last=True)
-            if all(stop <= a or b <= begin for _, a, b in found):
-                found.append((kind, begin, stop))
+            stop -= len(text[begin:stop]) - len(text[begin:stop].rstrip(_DASHES))
+            begin += len(text[begin:stop]) - len(text[begin:stop].lstrip(_DASHES))
+            disguised.add((kind, begin, stop))
+    found, covered = list(plain), 0
+    # Longer ones first where several start together, and plain ones before their equals.
+    for start, end, hidden, kind in sorted(
+        [(a, -b, 0, kind) for kind, a, b in plain] + [(a, -b, 1, kind) for kind, a, b in disguised]
+    ):
+        if hidden and -end > covered:
+            found.append((kind, start, -end))
+        covered = max(covered, -end)
     return plain, sorted(found, key=lambda span: (KINDS.index(span[0]), span[1:]))
 
 
@@ -156,16 +170,27 @@ def _undisguised(text: str):
         plain = text.translate(_ONE_TO_ONE)
         yield plain, _shifted([0], [0], len(text))
     if _MAY_BE_SPELLED.search(plain):
-        for match in _SPELLED_ADDRESS.finditer(plain):
-            yield _rewrite(match, _SIGN, lambda sign: "@" if sign[1] else ".")
+        for start, end in _spelled_addresses(plain):
+            yield _rewrite(plain, start, end, _SIGN, lambda sign: "@" if sign[1] else ".")
     if _MAY_HAVE_DIGIT_WORDS.search(plain):
         for match in _SPELLED_NUMBER.finditer(plain):
-            yield _rewrite(match, _NUMBER_PART, lambda part: "+" if part[1] else DIGIT_WORDS[(part[2] or part[3]).lower()])
+            yield _rewrite(plain, *match.span(), _NUMBER_PART, lambda part: "+" if part[1] else DIGIT_WORDS[(part[2] or part[3]).lower()])
 
 
-def _rewrite(passage: re.Match, parts: re.Pattern, replacement):
-    """Replace ``parts`` of a passage and note where each piece came from."""
-    text, base = passage[0], passage.start()
+def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Passages that may read as an address once their signs are written out."""
+    done = 0
+    for match in _SPELLED_DOMAIN.finditer(text):
+        local = _LOCAL_BACKWARDS.match(text[done : match.start()][::-1])
+        # "at 10.0.0.1" and "at 5.30" name a host or an hour.
+        if local and (match["at"].strip().lower() != "at" or match["top"].isalpha()):
+            yield match.start() - local.end(), match.end()
+        done = match.end()
+
+
+def _rewrite(whole: str, base: int, end: int, parts: re.Pattern, replacement):
+    """Replace ``parts`` of the passage from ``base`` to ``end`` and note where each piece came from."""
+    text = whole[base:end]
     pieces, places, sources, at = [], [0], [base], 0
     length = 0
     for part in parts.finditer(text):
@@ -179,7 +204,7 @@ def _rewrite(passage: re.Match, parts: re.Pattern, replacement):
         places.append(length)
         sources.append(base + at)
     pieces.append(text[at:])
-    return "".join(pieces), _shifted(places, sources, passage.end())
+    return "".join(pieces), _shifted(places, sources, end)
 
 
 def _shifted(places: list[int], sources: list[int], end: int):
