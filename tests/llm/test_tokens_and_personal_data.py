@@ -81,6 +81,11 @@ def test_plain_identifiers_equal_the_patterns(text):
         ("call plus four nine three zero one two three four five six ok", "phone", "plus four nine three zero one two three four five six"),
         ("card four one one one 1111 1111 one one one one.", "card", "four one one one 1111 1111 one one one one"),
         ("host １.２.３.４ up", "ip", "１.２.３.４"),
+        ("host 192[.]168[.]1[.]7 is up", "ip", "192[.]168[.]1[.]7"),
+        ("host 192 dot 168 dot 1 dot 7 is up", "ip", "192 dot 168 dot 1 dot 7"),
+        ("server one 192.168 (dot) 1[.]7, up", "ip", "192.168 (dot) 1[.]7"),
+        ("host one nine two dot one six eight dot one dot seven 9", "ip", "one nine two dot one six eight dot one dot seven"),
+        ("call +49 dot 30 dot 1234567 now", "phone", "+49 dot 30 dot 1234567"),
     ],
 )
 def test_disguised_identifiers_are_found_at_their_place(text, kind, source):
@@ -111,6 +116,7 @@ def test_words_and_dashes_beside_a_plain_identifier_do_not_disguise_it():
 
 
 def test_ordinary_text_has_no_identifiers():
+    assert all_spans("id a12344111111111111111 one two, 300 dot 1 dot 2 dot 3") == ([], [])
     for text in ("We met at noon. The dot on the map, at home.", "one two three, and four at five", "look at this dot", "Привет, мир"):
         assert all_spans(text) == ([], [])
 

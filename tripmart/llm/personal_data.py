@@ -10,7 +10,7 @@ found there are reported at their place in the source text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,25 +48,39 @@ DIGIT_WORDS = {
     "eight": "8", "nine": "9",
 }
 
-_LABEL = r"[A-Za-z0-9-]+"
+# What follows is written for lower case.
+_LABEL = r"[a-z0-9-]+"
 _AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\s(?:at|@)\s|@)"
 _SPELLED_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)"
 _DOT = rf"(?:{_SPELLED_DOT}|\.)"
 # An address with its signs spelled out is found from its "at", as plain ones are: first what follows, then what
 # leads there, read backwards. Running text has "at" without a "dot" after the next word.
-_SPELLED_DOMAIN = re.compile(rf"(?P<at>{_AT}){_LABEL}(?:{_DOT}(?P<top>{_LABEL}))+", re.I)
+_SPELLED_DOMAIN = re.compile(rf"(?P<at>{_AT}){_LABEL}(?:{_DOT}(?P<top>{_LABEL}))+")
 _LOCAL_BACKWARDS = re.compile(
-    r"[A-Za-z0-9._%+-]+(?:(?:\s?[\])}>]\s?(?:tod|\.)\s?[\[({<]\s?|\stod\s)[A-Za-z0-9._%+-]+)*", re.I
+    r"[a-z0-9._%+-]+(?:(?:\s?[\])}>]\s?(?:tod|\.)\s?[\[({<]\s?|\stod\s)[a-z0-9._%+-]+)*"
 )
-_SIGN = re.compile(rf"({_AT})|({_DOT})", re.I)
-_MAY_BE_SPELLED = re.compile(r"\bdot\b|[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]", re.I)
+_SIGN = re.compile(rf"({_AT})|({_DOT})")
+_MAY_BE_SPELLED = re.compile(r"\bdot\b|[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
 
-_DIGIT_WORD = "|".join(DIGIT_WORDS)
+_DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGIT = rf"(?:{_DIGIT_WORD}|[0-9])"
+_BETWEEN = rf"(?:{_SPELLED_DOT}|[\s.()-]{{0,2}})"
+# Digits, some of them as words, with separators or spelled dots between them. Starts and ends with whole words and numbers.
 _SPELLED_NUMBER = re.compile(
-    rf"(?<![A-Za-z])(?:\+|plus\s)?(?:(?:{_DIGIT_WORD}|[0-9])[\s.()-]{{0,2}}){{7,}}(?<![\s.()-])(?![A-Za-z])", re.I
+    rf"(?:\+|(?<![a-z])plus\s|(?<![a-z])(?={_DIGIT_WORD})|(?<![0-9])(?=[0-9])){_DIGIT}(?:{_BETWEEN}{_DIGIT}){{3,}}"
+    r"(?:(?<=[0-9])(?![0-9])|(?<=[a-z])(?![a-z]))"
+)
+# Digit words in a row are one number; a word beside digits may be another.
+_NUMBER_PART = re.compile(
+    rf"(?P<plus>plus\s)|(?P<dot>{_SPELLED_DOT})|(?P<digit>{_DIGIT_WORD})|(?P<joint>(?<=[a-z])\s(?={_DIGIT_WORD}))"
+    r"|(?P<gap>(?<=[a-z])\s(?=[0-9]))"
+)
+_SIGNS = {"plus": "+", "dot": ".", "joint": "", "gap": " "}
+# Patterns that start with few characters are searched fast.
+_MAY_BE_SPELLED_NUMBER = (
+    re.compile(rf"{_DIGIT_WORD}{_BETWEEN}{_DIGIT}"),
+    re.compile(rf"[0-9]{_SPELLED_DOT}{_DIGIT}"),
 )
-_NUMBER_PART = re.compile(rf"(plus\s)|({_DIGIT_WORD})\s?(?={_DIGIT_WORD}|[0-9])|({_DIGIT_WORD})", re.I)
-_MAY_HAVE_DIGIT_WORDS = re.compile(rf"(?:{_DIGIT_WORD})[\s.()-]{{0,2}}(?:{_DIGIT_WORD}|[0-9])", re.I)
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -169,12 +183,14 @@ def _undisguised(text: str):
     if not text.isascii() and _LOOKALIKE.search(text):
         plain = text.translate(_ONE_TO_ONE)
         yield plain, _shifted([0], [0], len(text))
+    # The one letter whose lower case is longer would shift the places.
+    plain = plain.replace("İ", "i").lower()
     if _MAY_BE_SPELLED.search(plain):
         for start, end in _spelled_addresses(plain):
             yield _rewrite(plain, start, end, _SIGN, lambda sign: "@" if sign[1] else ".")
-    if _MAY_HAVE_DIGIT_WORDS.search(plain):
+    if any(part.search(plain) for part in _MAY_BE_SPELLED_NUMBER):
         for match in _SPELLED_NUMBER.finditer(plain):
-            yield _rewrite(plain, *match.span(), _NUMBER_PART, lambda part: "+" if part[1] else DIGIT_WORDS[(part[2] or part[3]).lower()])
+            yield _rewrite(plain, *match.span(), _NUMBER_PART, _number_part)
 
 
 def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
@@ -183,11 +199,15 @@ def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
     for match in _SPELLED_DOMAIN.finditer(text):
         local = _LOCAL_BACKWARDS.match(text[done : match.start()][::-1])
         # "at 10.0.0.1" and "at 5.30" name a host or an hour.
-        if local and (match["at"].strip().lower() != "at" or match["top"].isalpha()):
+        if local and (match["at"].strip() != "at" or match["top"].isalpha()):
             yield match.start() - local.end(), match.end()
         done = match.end()
 
 
+def _number_part(part: re.Match) -> str:
+    return DIGIT_WORDS[part[0]] if part["digit"] else _SIGNS[part.lastgroup]
+
+
 def _rewrite(whole: str, base: int, end: int, parts: re.Pattern, replacement):
     """Replace ``parts`` of the passage from ``base`` to ``end`` and note where each piece came from."""
     text = whole[base:end]
@@ -214,7 +234,10 @@ def _shifted(places: list[int], sources: list[int], end: int):
         k = bisect_right(places, place) - 1
         if not last:
             return sources[k] + place - places[k]
-        following = bisect_right(places, place + 1) - 1
-        return min(sources[following] + place + 1 - places[following], end)
+        # What was left out after the character is no part of it.
+        following = bisect_left(places, place + 1)
+        if following < len(places) and places[following] == place + 1:
+            return sources[following]
+        return min(sources[k] + place + 1 - places[k], end)
 
     return origin
