@@ -86,6 +86,10 @@ def test_plain_identifiers_equal_the_patterns(text):
         ("server one 192.168 (dot) 1[.]7, up", "ip", "192.168 (dot) 1[.]7"),
         ("host one nine two dot one six eight dot one dot seven 9", "ip", "one nine two dot one six eight dot one dot seven"),
         ("call +49 dot 30 dot 1234567 now", "phone", "+49 dot 30 dot 1234567"),
+        ("mail jane @ example.com now", "email", "jane @ example.com"),
+        ("mail jane at example.com now", "email", "jane at example.com"),
+        ("card 4111 1111 1111 111 one.", "card", "4111 1111 1111 111 one"),
+        ("call plus 49 30 1234567 now", "phone", "plus 49 30 1234567"),
     ],
 )
 def test_disguised_identifiers_are_found_at_their_place(text, kind, source):
@@ -110,14 +114,14 @@ def test_identifiers_disguised_in_part_are_found_whole(text, kind, source, fragm
 
 
 def test_words_and_dashes_beside_a_plain_identifier_do_not_disguise_it():
-    for text in ("–jane@example.com– was here", "The dot on the map: log in at 10.0.0.1 now"):
+    for text in ("–jane@example.com– was here", "The dot on the map: log in at 10.0.0.1 now", "+49 30 1234567. One of us"):
         plain, spans = all_spans(text)
         assert len(plain) == 1 and spans == plain
 
 
 def test_ordinary_text_has_no_identifiers():
     assert all_spans("id a12344111111111111111 one two, 300 dot 1 dot 2 dot 3") == ([], [])
-    for text in ("We met at noon. The dot on the map, at home.", "one two three, and four at five", "look at this dot", "Привет, мир"):
+    for text in ("We met at noon. The dot on the map, at home.", "one two three, and four at five", "look at this dot", "Привет, мир", "Look at example.com", "Party at home.Then at 5.30"):
         assert all_spans(text) == ([], [])
 
 

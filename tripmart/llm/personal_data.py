@@ -54,20 +54,31 @@ _AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\s(?:at|@)\s|@)"
 _SPELLED_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)"
 _DOT = rf"(?:{_SPELLED_DOT}|\.)"
 # An address with its signs spelled out is found from its "at", as plain ones are: first what follows, then what
-# leads there, read backwards. Running text has "at" without a "dot" after the next word.
+# leads there, read backwards.
 _SPELLED_DOMAIN = re.compile(rf"(?P<at>{_AT}){_LABEL}(?:{_DOT}(?P<top>{_LABEL}))+")
 _LOCAL_BACKWARDS = re.compile(
     r"[a-z0-9._%+-]+(?:(?:\s?[\])}>]\s?(?:tod|\.)\s?[\[({<]\s?|\stod\s)[a-z0-9._%+-]+)*"
 )
 _SIGN = re.compile(rf"({_AT})|({_DOT})")
-_MAY_BE_SPELLED = re.compile(r"\bdot\b|[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
+# With "at" as a word; the other addresses have an "@".
+_AFTER_AT = re.compile(rf"at\s?[\s\])}}>]\s?{_LABEL}{_DOT}{_LABEL}")
+# Before "at example.com" these words tell of a place, not of a mailbox.
+_BEFORE_PLACES = frozenset(
+    "a all am and are arrive arrived available be been being book buy by check contacted directly download found free get "
+    "had has have he her here him hosted i in is it join later learn listed live lived located look looked looking me meet "
+    "met more now on one online only or order out page published read register released see seen she shop sign site so sold "
+    "start started stay stayed stop store stuff that them there they this today up us visit was we website were work worked "
+    "working you".split()
+)
 
 _DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 _DIGIT = rf"(?:{_DIGIT_WORD}|[0-9])"
 _BETWEEN = rf"(?:{_SPELLED_DOT}|[\s.()-]{{0,2}})"
+# "... 1234567. One of them": a single word after a full stop starts a sentence.
+_SENTENCE = rf"\.\s{_DIGIT_WORD}(?!{_BETWEEN}{_DIGIT})"
 # Digits, some of them as words, with separators or spelled dots between them. Starts and ends with whole words and numbers.
 _SPELLED_NUMBER = re.compile(
-    rf"(?:\+|(?<![a-z])plus\s|(?<![a-z])(?={_DIGIT_WORD})|(?<![0-9])(?=[0-9])){_DIGIT}(?:{_BETWEEN}{_DIGIT}){{3,}}"
+    rf"(?:\+|(?<![a-z])plus\s|(?<![a-z])(?={_DIGIT_WORD})|(?<![0-9])(?=[0-9])){_DIGIT}(?:(?!{_SENTENCE}){_BETWEEN}{_DIGIT}){{3,}}"
     r"(?:(?<=[0-9])(?![0-9])|(?<=[a-z])(?![a-z]))"
 )
 # Digit words in a row are one number; a word beside digits may be another.
@@ -76,10 +87,11 @@ _NUMBER_PART = re.compile(
     r"|(?P<gap>(?<=[a-z])\s(?=[0-9]))"
 )
 _SIGNS = {"plus": "+", "dot": ".", "joint": "", "gap": " "}
-# Patterns that start with few characters are searched fast.
+# Each number with a disguise holds one of these. Patterns that start with few characters are searched fast.
 _MAY_BE_SPELLED_NUMBER = (
     re.compile(rf"{_DIGIT_WORD}{_BETWEEN}{_DIGIT}"),
-    re.compile(rf"[0-9]{_SPELLED_DOT}{_DIGIT}"),
+    re.compile(rf"[0-9](?:{_BETWEEN}{_DIGIT_WORD}|{_SPELLED_DOT}[0-9])"),
+    re.compile(rf"plus\s{_DIGIT}"),
 )
 
 
@@ -184,26 +196,38 @@ def _undisguised(text: str):
         plain = text.translate(_ONE_TO_ONE)
         yield plain, _shifted([0], [0], len(text))
     # The one letter whose lower case is longer would shift the places.
-    plain = plain.replace("İ", "i").lower()
-    if _MAY_BE_SPELLED.search(plain):
-        for start, end in _spelled_addresses(plain):
+    cased, plain = plain, plain.replace("İ", "i").lower()
+    if "@" in plain or _AFTER_AT.search(plain):
+        for start, end in _spelled_addresses(plain, cased):
             yield _rewrite(plain, start, end, _SIGN, lambda sign: "@" if sign[1] else ".")
     if any(part.search(plain) for part in _MAY_BE_SPELLED_NUMBER):
         for match in _SPELLED_NUMBER.finditer(plain):
             yield _rewrite(plain, *match.span(), _NUMBER_PART, _number_part)
 
 
-def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
-    """Passages that may read as an address once their signs are written out."""
+def _spelled_addresses(text: str, cased: str) -> Iterator[tuple[int, int]]:
+    """Passages of the lower-case ``text`` that may read as an address once their signs are written out."""
     done = 0
     for match in _SPELLED_DOMAIN.finditer(text):
         local = _LOCAL_BACKWARDS.match(text[done : match.start()][::-1])
-        # "at 10.0.0.1" and "at 5.30" name a host or an hour.
-        if local and (match["at"].strip() != "at" or match["top"].isalpha()):
+        if local and (match["at"].strip() != "at" or _is_mailbox(local[0][::-1], match, cased)):
             yield match.start() - local.end(), match.end()
         done = match.end()
 
 
+def _is_mailbox(local: str, domain: re.Match, cased: str) -> bool:
+    """Whether a bare "at" stands for the sign: "jane at example.com", but not "look at example.com"."""
+    top = domain.start("top")
+    # "at 10.0.0.1" and "at 5.30" name a host or an hour.
+    if not domain["top"].isalpha():
+        return False
+    if cased[top - 1] != ".":
+        return True
+    # "at home.Then" lacks a space between sentences.
+    sentence = cased[top : domain.end("top")].istitle() and cased[domain.end("at")].islower()
+    return len(domain["top"]) > 1 and not sentence and local not in _BEFORE_PLACES and "www." not in domain[0]
+
+
 def _number_part(part: re.Match) -> str:
     return DIGIT_WORDS[part[0]] if part["digit"] else _SIGNS[part.lastgroup]
 
