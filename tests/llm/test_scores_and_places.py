@@ -65,6 +65,17 @@ def test_neighbours_reach_the_recall_of_an_exact_search(spark):
     assert right / (10 * len(got)) > 0.9
 
 
+@pytest.mark.parametrize("large", [3e19, 1e38])
+def test_a_very_large_vector_hides_no_others(spark, large):
+    vectors = np.random.default_rng(5).normal(size=(300, 8)).astype(np.float32)
+    vectors[0] = large
+    got = _neighbours(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], [0, 7, 100])
+    for query in (7, 100):
+        apart = np.sqrt(((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1))
+        assert len({i for i, _ in got[query]} & set(np.argsort(apart)[1:11].tolist())) >= 9
+    assert len(got[0]) == 10
+
+
 def test_common_vectors_ties_and_vectors_that_cannot_be_searched(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [(50, [1.0, 1.0]), (51, [1.0, -1.0]), (60, [1.0]), (61, [2.0])]
     rows += [(70, None), (71, []), (72, [0.0, 0.0]), (73, [float("nan"), 1.0]), (74, [None, 1.0]), (None, [1.0, 0.0])]

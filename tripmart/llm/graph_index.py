@@ -22,10 +22,24 @@ RELAXED = 1.4
 _BLOCK = 256
 
 
+def usual_exponent(vectors: np.ndarray) -> int:
+    """The power of two nearest above the largest component of a usual vector."""
+    return int(np.frexp(np.median(np.abs(vectors).max(axis=1)))[1])
+
+
+def scaled(vectors: np.ndarray, exponent: int) -> np.ndarray:
+    """Vectors divided by a power of two, so that squares of usual ones neither overflow nor vanish."""
+    with np.errstate(over="ignore"):
+        return np.clip(np.ldexp(vectors.astype(np.float64), -exponent), -1e300, 1e300)
+
+
 def squared_distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Squared distances of each row of ``points`` to its own row of ``vectors`` (rows x candidates x size)."""
+    """Squared distances of each row of ``points`` to its own row of ``vectors`` (rows x candidates x size).
+
+    They are finite always, since a search goes on from vectors at finite distances only.
+    """
     apart = vectors - points[:, None, :]
-    return np.einsum("ijk,ijk->ij", apart, apart)
+    return np.minimum(np.einsum("ijk,ijk->ij", apart, apart), np.finfo(apart.dtype).max)
 
 
 def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, seed: int = 0) -> np.ndarray:
@@ -62,7 +76,7 @@ def search_graph(
     """
     none = len(padded) - 1
     found = np.full((len(queries), beam), none)
-    apart = np.full((len(queries), beam), np.inf, np.float32)
+    apart = np.full((len(queries), beam), np.inf, padded.dtype)
     opened = np.zeros((len(queries), beam), bool)
     known = np.zeros((len(queries), none + 1), bool)
     known[:, [entry, none]] = True
@@ -104,7 +118,7 @@ def _prune(padded: np.ndarray, points: np.ndarray, near: np.ndarray, degree: int
             break
         chosen[alive, slot] = near[alive, best[alive]]
         between = squared_distances(vectors, vectors[rows, best])
-        distances[(between * RELAXED <= distances) & alive[:, None]] = np.inf
+        distances[(between <= distances / RELAXED) & alive[:, None]] = np.inf
         distances[rows, best] = np.inf
     return chosen
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.graph_index import BEAM, build_graph, search_graph
+from tripmart.llm.graph_index import BEAM, build_graph, scaled, search_graph, usual_exponent
 from tripmart.session import checkpointed
 
 SHARD_VECTORS = 8_192
@@ -61,7 +61,8 @@ def build_index(vectors: DataFrame, k: int = 10, shard_vectors: int = SHARD_VECT
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         # The order of rows may differ if a task is repeated.
         rows = rows.sort_values("ids", key=lambda ids: ids.str[0]).reset_index(drop=True)
-        edges = build_graph(np.stack(rows["vector"]).astype(np.float32))
+        vectors = np.stack(rows["vector"])
+        edges = build_graph(scaled(vectors, usual_exponent(vectors)))
         return rows.assign(edges=list(edges.astype(np.int32)))[["size", "shard", "vector", "ids", "edges"]]
 
     return dealt.groupBy("size", "shard").applyInPandas(build, INDEX)
@@ -105,17 +106,23 @@ def _search_shard(rows: pd.DataFrame, asked: pd.DataFrame, k: int, beam: int) ->
     # Edges are row numbers in this order.
     rows = rows.sort_values("ids", key=lambda ids: ids.str[0]).reset_index(drop=True)
     exact = np.stack(rows["vector"])
-    far = np.full((1, exact.shape[1]), 1e15)
-    padded = np.vstack([exact, far]).astype(np.float32)
+    exponent = usual_exponent(exact)
+    padded = np.vstack([scaled(exact, exponent), np.full((1, exact.shape[1]), 1e15)])
     edges = np.vstack([np.stack(rows["edges"]), np.full((1, len(rows["edges"][0])), len(rows))])
     for at in range(0, len(asked), 256):
         part = asked.iloc[at : at + 256]
         queries = np.stack(part["query"])
-        near, _ = search_graph(padded, edges, 0, queries.astype(np.float32), beam)
+        near, _ = search_graph(padded, edges, 0, scaled(queries, exponent), beam)
         for query_id, query, found in zip(part["query_id"], queries, near, strict=True):
             found = found[found < len(rows)]
-            distances = np.sqrt(((exact[found] - query) ** 2).sum(axis=1))
+            distances = _lengths(exact[found] - query)
             ids = [rows["ids"][row] for row in found]
             hits = pd.DataFrame({"id": np.concatenate(ids), "distance": np.repeat(distances, list(map(len, ids)))})
             hits = hits[hits["id"] != query_id].sort_values(["distance", "id"]).head(k)
             yield hits.assign(query_id=query_id)[["query_id", "id", "distance"]]
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares are out of range."""
+    exponents = np.frexp(np.abs(vectors).max(axis=1))[1]
+    return np.ldexp(np.sqrt((np.ldexp(vectors, -exponents[:, None]) ** 2).sum(axis=1)), exponents)
