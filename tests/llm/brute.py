@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 
@@ -103,3 +104,81 @@ def targets(sizes, shares, most_epochs=3):
             left -= result[name]
             free.remove(name)
     return result
+
+
+def words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(tokens, least_length=24, least_periods=3):
+    """All runs as (start, length, period), by trying every period."""
+    found = []
+    for period in range(1, len(tokens) // least_periods + 1):
+        start = 0
+        for i in range(len(tokens) - period + 1):
+            if i + period < len(tokens) and tokens[i] == tokens[i + period]:
+                continue
+            length, stretch = i + period - start, tokens[start : i + period]
+            smaller = any(
+                all(stretch[k] == stretch[k + p] for k in range(length - p)) for p in range(1, period) if period % p == 0
+            )
+            if length >= max(least_length, least_periods * period) and not smaller:
+                found.append((start, length, period))
+            start = i + 1
+    return sorted(found)
+
+
+def without_runs(tokens, runs):
+    gone = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(tokens) if i not in gone)
+
+
+def faults(turns):
+    """The first fault of each (role, text) turn."""
+    result = []
+    for i, (_, text) in enumerate(turns):
+        said = "".join(words(text))
+        if not said:
+            result.append("blank")
+        elif turns[i] in turns[:i]:
+            result.append("duplicate")
+        else:
+            result.append("" if said[-1] in ".!?" else "truncated")
+    return result
+
+
+def cheapest_repair(turns):
+    """Cost, edits and repaired turns, from all edits in order of cost."""
+    found, heap = faults(turns), [(0, "", 0, ())]
+    while True:
+        cost, audit, at, kept = heapq.heappop(heap)
+        if at == len(turns) and re.fullmatch("(s?(ua)+)?", "".join(role[:1] or "-" for role, _ in kept)):
+            return cost, audit, list(kept)
+        steps = [(5, "I", at, ((role, ""),)) for role in ("user", "assistant")]
+        if at < len(turns):
+            role, text = turns[at]
+            steps.append((2, "D", at + 1, ()))
+            if found[at] in ("", "truncated"):
+                extra = 5 if found[at] else 0
+                steps.append((extra, "K", at + 1, ((role, text),)))
+                steps += [(1 + extra, "R", at + 1, ((new, text),)) for new in ("user", "assistant")]
+        for more, edit, then, added in steps:
+            roles = "".join(role[:1] or "-" for role, _ in kept + added)
+            if re.fullmatch("(s?(ua)*u?)?", roles):
+                heapq.heappush(heap, (cost + more, audit + edit, then, kept + added))
+
+
+def shingles(text, size=4):
+    lowered = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(lowered[i : i + size]) for i in range(max(1, len(lowered) - size + 1))} if lowered else set()
+
+
+def overlap_groups(sets, percent=80):
+    """Smallest id reachable over sets that share ``percent`` of their union."""
+    root = {key: key for key in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {key: low if r == high else r for key, r in root.items()}
+    return root

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import (
+    conversation_repair,
     decontaminate,
+    hyperminhash,
     mixing,
     neighbours,
+    periodic_runs,
     personal_data,
     quality,
     secret_scan,
@@ -120,6 +123,39 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """How many runs each document has, the one with most periods, and hashes of all runs and of the text without them."""
+    found = periodic_runs.find_periodic_runs(docs, least_length=24, least_periods=3)
+    longer = "run.length * most.period > most.length * run.period"
+    most = F.expr(f"reduce(slice(runs, 2, size(runs)), runs[0], (most, run) -> if({longer}, run, most))")
+    listed = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that repair it, and a hash of the repaired turns."""
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    return conversation_repair.repair_conversations(turns).select(
+        *("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"),
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles, and the one of each to keep."""
+    groups = hyperminhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, percent=80)
+    return groups.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
