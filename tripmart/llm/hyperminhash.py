@@ -33,8 +33,8 @@ from tripmart.llm.components import connected_components
 from tripmart.llm.words import in_blocks, split_words, utf8_texts, window_hashes, word_hashes
 from tripmart.session import checkpointed
 
-BANDS = 64
-BAND_REGISTERS = 6
+BANDS = 48
+BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 REGISTER_BYTES = 2
 MANTISSA_BITS = 10
@@ -68,13 +68,12 @@ def near_duplicates(
         sketches.where("n_shingles > 0")
         .groupBy("key")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("registers").alias("registers"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     apart = checkpointed(_distances(_members(docs, sets, shingle, text_col), shingle, percent))
-    starred = apart.where("linked").select(F.col("key").alias("a"), F.col("centre").alias("b"))
+    starred = apart.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     roots = connected_components(starred.unionByName(_links_beside_centre(apart, percent)))
-    grouped = sets.join(roots, sets.key == roots.node, "left").select(
-        "key", "id", F.coalesce("root", "key").alias("root")
-    )
+    grouped = sets.join(roots, "node", "left").select("key", "id", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
     found = grouped.join(smallest, "root").select("key", "component_id")
     return (
@@ -155,20 +154,18 @@ def _members(docs: DataFrame, sets: DataFrame, shingle: int, text_col: str) -> D
     """Sets that have a band in common with another, with a packed text and the centre of their family."""
     size = BAND_REGISTERS * REGISTER_BYTES
     bands = sets.select(
-        "key",
+        "node",
         F.explode(
             F.array(*(F.xxhash64(F.lit(b), F.substring("registers", b * size + 1, size)) for b in range(BANDS)))
         ).alias("band"),
     )
-    shared = bands.groupBy("band").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = bands.join(shared, "band").where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = bands.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     family = connected_components(links)
     family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
-    members = checkpointed(family.join(sets, family.node == sets.key).select("key", "root", "copies", "registers"))
-    centres = members.groupBy("root").agg(
-        F.min_by("key", F.struct(-F.col("copies"), F.col("key"))).alias("centre")
-    )
-    return members.join(centres, "root").join(_packed(docs, shingle, text_col), "key").drop("root", "copies")
+    members = checkpointed(family.join(sets, "node").select("node", "key", "root", "copies", "registers"))
+    centres = members.groupBy("root").agg(F.min_by("node", F.struct(-F.col("copies"), F.col("node"))).alias("centre"))
+    return members.join(centres, "root").join(_packed(docs, shingle, text_col), "key").drop("root", "copies", "key")
 
 
 def _packed(docs: DataFrame, shingle: int, text_col: str) -> DataFrame:
@@ -189,8 +186,8 @@ def _packed(docs: DataFrame, shingle: int, text_col: str) -> DataFrame:
 
 _APART = T.StructType(
     [
-        T.StructField("key", T.BinaryType()),
-        T.StructField("centre", T.BinaryType()),
+        T.StructField("node", T.LongType()),
+        T.StructField("centre", T.LongType()),
         T.StructField("registers", T.BinaryType()),
         T.StructField("size", T.LongType()),
         T.StructField("linked", T.BooleanType()),
@@ -204,7 +201,7 @@ def _distances(members: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     ``differences`` lists the shingles that only one of the two has, those of the member first.
     """
-    centres = members.where("key = centre").select(F.col("centre").alias("middle"), F.col("packed").alias("centre_packed"))
+    centres = members.where("node = centre").select(F.col("centre").alias("middle"), F.col("packed").alias("centre_packed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press, middle, centre = zstandard.ZstdDecompressor(), None, None
@@ -219,7 +216,7 @@ def _distances(members: DataFrame, shingle: int, percent: int) -> DataFrame:
                 common = len(own) - len(added)
                 rows.append(
                     {
-                        "key": row["key"],
+                        "node": row["node"],
                         "centre": middle,
                         "registers": row["registers"],
                         "size": len(own),
@@ -230,7 +227,7 @@ def _distances(members: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_APART))
 
     joined = members.join(centres, members.centre == centres.middle).drop("middle")
-    return joined.select("key", "centre", "registers", "packed", "centre_packed").mapInArrow(run, _APART)
+    return joined.select("node", "centre", "registers", "packed", "centre_packed").mapInArrow(run, _APART)
 
 
 def _links_beside_centre(apart: DataFrame, percent: int) -> DataFrame:
@@ -242,27 +239,27 @@ def _links_beside_centre(apart: DataFrame, percent: int) -> DataFrame:
     one comes early enough in both lists to leave room for the others.
     """
     entry = apart.select(
-        *("key", "centre", "size", "linked"),
+        *("node", "centre", "size", "linked"),
         F.size("differences").alias("d"),
         F.posexplode("differences").alias("at", "shared"),
     )
     one, other = entry.where("not linked").alias("one"), entry.alias("other")
     same = (F.col("one.centre") == F.col("other.centre")) & (F.col("one.shared") == F.col("other.shared"))
-    new = (F.col("one.key") < F.col("other.key")) | (F.col("other.linked") & (F.col("one.key") != F.col("other.key")))
+    new = (F.col("one.node") < F.col("other.node")) | (F.col("other.linked") & (F.col("one.node") != F.col("other.node")))
     least = (100 + percent) * F.expr("one.d + other.d") - (100 - percent) * F.expr("one.size + other.size")
     left = 2 * (100 + percent) * F.expr("least(one.d - one.at, other.d - other.at)")
     pairs = (
         one.join(other, same & new & (left >= least))
-        .select(F.col("one.key").alias("a"), F.col("other.key").alias("b"))
+        .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .distinct()
     )
     parts = [_renamed(apart, end) for end in ("a", "b")]
-    return pairs.join(parts[0], "a").join(parts[1], "b").mapInArrow(_confirmed(percent), "a binary, b binary")
+    return pairs.join(parts[0], "a").join(parts[1], "b").mapInArrow(_confirmed(percent), "a long, b long")
 
 
 def _renamed(apart: DataFrame, end: str) -> DataFrame:
     columns: list[Column] = [F.col(name).alias(f"{name}_{end}") for name in ("registers", "size", "differences")]
-    return apart.select(F.col("key").alias(end), *columns)
+    return apart.select(F.col("node").alias(end), *columns)
 
 
 def _confirmed(percent: int):
