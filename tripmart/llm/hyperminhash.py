@@ -163,7 +163,7 @@ def _members(docs: DataFrame, sets: DataFrame, shingle: int, text_col: str) -> D
     links = bands.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     family = connected_components(links)
     family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
-    members = checkpointed(family.join(sets, "node").select("node", "key", "root", "copies", "registers"))
+    members = checkpointed(family.join(sets, "node").select("node", "key", "root", "copies"))
     centres = members.groupBy("root").agg(F.min_by("node", F.struct(-F.col("copies"), F.col("node"))).alias("centre"))
     return members.join(centres, "root").join(_packed(docs, shingle, text_col), "key").drop("root", "copies", "key")
 
@@ -218,7 +218,7 @@ def _distances(members: DataFrame, shingle: int, percent: int) -> DataFrame:
                     {
                         "node": row["node"],
                         "centre": middle,
-                        "registers": row["registers"],
+                        "registers": sketch(own).tobytes(),
                         "size": len(own),
                         "linked": 100 * common >= percent * (len(own) + len(missing)),
                         "differences": np.concatenate([added, missing]).view(np.int64),
@@ -227,7 +227,7 @@ def _distances(members: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_APART))
 
     joined = members.join(centres, members.centre == centres.middle).drop("middle")
-    return joined.select("node", "centre", "registers", "packed", "centre_packed").mapInArrow(run, _APART)
+    return joined.select("node", "centre", "packed", "centre_packed").mapInArrow(run, _APART)
 
 
 def _links_beside_centre(apart: DataFrame, percent: int) -> DataFrame:
@@ -236,22 +236,27 @@ def _links_beside_centre(apart: DataFrame, percent: int) -> DataFrame:
     Linked sets x and y differ in at most c * (x + y) shingles, c being (100 - percent) / (100 + percent). So
     of the d(x) and d(y) differences to the centre they share at least (d(x) + d(y) - c * (x + y)) / 2. That
     is over zero if x is not linked to the centre. With all differences in one order, the first shared
-    one comes early enough in both lists to leave room for the others.
+    one comes early enough in both lists to leave room for the others. It never comes after more
+    differences than two linked sets can have.
     """
+    most = F.floor((100 - percent) * F.col("size") / percent).cast("int")
     entry = apart.select(
         *("node", "centre", "size", "linked"),
         F.size("differences").alias("d"),
-        F.posexplode("differences").alias("at", "shared"),
+        F.posexplode(F.slice("differences", 1, most + 1)).alias("at", "shared"),
     )
     one, other = entry.where("not linked").alias("one"), entry.alias("other")
     same = (F.col("one.centre") == F.col("other.centre")) & (F.col("one.shared") == F.col("other.shared"))
     new = (F.col("one.node") < F.col("other.node")) | (F.col("other.linked") & (F.col("one.node") != F.col("other.node")))
     least = (100 + percent) * F.expr("one.d + other.d") - (100 - percent) * F.expr("one.size + other.size")
     left = 2 * (100 + percent) * F.expr("least(one.d - one.at, other.d - other.at)")
+    # The end with fewer differences comes first, since those travel with the pair.
+    ends = [F.struct(F.col(f"{end}.d"), F.col(f"{end}.node")) for end in ("one", "other")]
     pairs = (
         one.join(other, same & new & (left >= least))
-        .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+        .select(F.least(*ends).alias("less"), F.greatest(*ends).alias("more"))
         .distinct()
+        .select(F.col("less.node").alias("a"), F.col("more.node").alias("b"))
     )
     parts = [_renamed(apart, end) for end in ("a", "b")]
     return pairs.join(parts[0], "a").join(parts[1], "b").mapInArrow(_confirmed(percent), "a long, b long")
