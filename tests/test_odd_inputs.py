@@ -11,13 +11,14 @@ from tests.helpers import BATCH_A, BATCH_B, UTC, landing_rows
 from tripmart.operators import quality, star
 from tripmart.operators.trips import accepted_trips, staged
 from tripmart.plans import jobs, stream_queries
+from tripmart.plans.load_queries import ingest_csv_files
 from tripmart.schemas import RAW_COLUMNS
 from tripmart.session import work_dir
 from tripmart.sources import zones
 from tripmart.sources.landing_files import read_landing_csv
 from tripmart.sources.records import decode_records
-from tripmart.sources.uploaded_files import parse_file
-from tripmart.streaming.sources import landing_csv_stream
+from tripmart.sources.uploaded_files import parse_file, read_uploaded
+from tripmart.streaming.sources import landing_csv_stream, table_stream
 
 HEADER = ",".join(RAW_COLUMNS) + "\n"
 
@@ -62,6 +63,37 @@ def test_uploaded_files_are_parsed_in_line_order():
     assert list(parse_file(HEADER.encode())) == []
 
 
+def test_carriage_returns_inside_values_stay():
+    text = HEADER + 'a\rb,c,"d\r",e,f\r\r\n\r\n1,2,3,4,5\r\n\r,x\n"a"b"c,"",,"d""e",f'
+    assert list(parse_file(text.encode())) == [
+        (1, ["a\rb", "c", "d\r", "e", "f\r"], None, None),
+        (2, ["1", "2", "3", "4", "5"], None, None),
+        (3, None, "too_few_fields", "\r,x"),
+        (4, ['ab"c', "", "", 'd"e', "f"], None, None),
+    ]
+
+
+def test_uploaded_files_give_the_same_rows_as_a_stream(spark, tmp_path):
+    # File contents made up for the test.
+    bodies = ["a\rb,c,d,e,f\n" * 3, "x,y\r\n", 'NA,"N\r\nA",p,q,r\n' + "1,2,3,4,5\n" * 25_000]
+    landed = dt.datetime(2024, 3, 6, 12, tzinfo=dt.UTC)
+    rows = [(f"upload/{i}.csv", landed, bytearray((HEADER + body).encode())) for i, body in enumerate(bodies)]
+    rows.append(("upload/none.csv", landed, bytearray()))
+    files = spark.createDataFrame(rows, "source_file string, landed_at timestamp, content binary")
+    files.repartition(2).write.parquet(f"{tmp_path}/landing_files.parquet")
+    batch = ingest_csv_files(spark, str(tmp_path))
+    assert batch.groupBy("reason").count().collect()
+    assert batch.where("reason is null").count() == 25_004
+    assert batch.where("region = 'a\rb'").count() == 3
+
+    stream = table_stream(spark, str(tmp_path), "landing_files", files.schema, max_files_per_trigger=1)
+    read_uploaded(stream).writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start(
+        f"{tmp_path}/rows", format="parquet"
+    ).awaitTermination()
+    streamed = spark.read.parquet(f"{tmp_path}/rows").select(batch.columns)
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
+
+
 def test_text_after_a_record_makes_it_invalid(spark):
     good = '{"region":"a","origin_coord":"","destination_coord":null,"datetime":"t","datasource":"s"}'
     texts = [good, f" {good}\n", good + " junk", good + good, good + "," + good, good + "]", "[1]"]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import csv
-import sys
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,32 +16,49 @@ from tripmart.schemas import RAW_COLUMNS
 LINES = "source_file string, landed_at timestamp, row_no long, fields array<string>, reason string, line string"
 
 
+# A value, quoted or not, and what ends it. Text after a closing quote belongs to the value.
+_VALUE = re.compile(r'(?:"([^"]*(?:""[^"]*)*)(?:"|\Z))?([^,\n]*)(,|\n|\Z)')
+
+RECORDS_PER_BATCH = 10_000
+
+
+def _records(text: str) -> Iterator[tuple[list[str], str]]:
+    """Values and original text of each record that is not an empty line.
+
+    Outside quotes, a line feed or a carriage return and line feed end a record.
+    A carriage return anywhere else belongs to its value.
+    """
+    start, values = 0, []
+    for found in _VALUE.finditer(text):
+        quoted, rest, end = found.groups()
+        if end == "\n":
+            rest = rest.removesuffix("\r")
+        values.append(rest if quoted is None else quoted.replace('""', '"') + rest)
+        if end == ",":
+            continue
+        if quoted is not None or values != [""]:
+            yield values, text[start : found.start(3)]
+        if not end:
+            return
+        start, values = found.end(), []
+
+
 def parse_file(content: bytes) -> Iterator[tuple[int, list[str] | None, str | None, str | None]]:
     """Row number, fields, reject reason and original text of each record after the header.
 
     A file whose first record is not the expected header gives row 0 only.
     """
-    csv.field_size_limit(sys.maxsize)
-    lines = content.decode("utf-8-sig", errors="replace").split("\n")
-    # Only a line feed, alone or after a carriage return, ends a line.
-    records = csv.reader(line + "\n" for line in lines)
-    number, read = -1, 0
-    for fields in records:
-        line, read = "\n".join(lines[read : records.line_num]), records.line_num
-        if not fields:
-            continue
-        number += 1
-        if number == 0:
-            if fields != RAW_COLUMNS:
-                break
-        elif len(fields) == len(RAW_COLUMNS):
+    text = content.decode("utf-8-sig", errors="replace")
+    records = _records(text)
+    header, _ = next(records, (None, None))
+    if header != RAW_COLUMNS:
+        yield 0, None, "bad_header", text.split("\n", 1)[0]
+        return
+    for number, (fields, line) in enumerate(records, start=1):
+        if len(fields) == len(RAW_COLUMNS):
             yield number, fields, None, None
         else:
             yield number, None, "too_few_fields" if len(fields) < len(RAW_COLUMNS) else "too_many_fields", line
-    else:
-        if number >= 0:
-            return
-    yield 0, None, "bad_header", lines[0]
 
 
 def read_uploaded(files: DataFrame) -> DataFrame:
@@ -55,8 +72,8 @@ def read_uploaded(files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                records = list(parse_file(batch.column("content")[row].as_py()))
-                if records:
+                parsed = parse_file(batch.column("content")[row].as_py())
+                while records := list(islice(parsed, RECORDS_PER_BATCH)):
                     number, fields, reason, line = zip(*records, strict=True)
                     same = pa.array([0] * len(records))
                     origin = [batch.column(c).slice(row, 1).take(same) for c in ("source_file", "landed_at")]

@@ -96,14 +96,15 @@ def consume_records(
     """
 
     def write(rows: DataFrame, zone: str, batch_id: int) -> None:
-        # A batch that is run again replaces what it wrote before.
-        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+        # A batch that is run again replaces what it wrote before. Rows of a date meet in as few files as their sizes allow.
+        rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "ingest_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("ingest_date", "batch").parquet(zone)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.withColumn("ingest_date", utc_date(F.col("arrived_at"))).dropDuplicates(RECORD_KEY)
-        days = [row[0] for row in firsts.select("ingest_date").distinct().collect()]
+        dated = batch.withColumn("ingest_date", utc_date(F.col("arrived_at")))
+        days = [row[0] for row in dated.select("ingest_date").distinct().collect()]
+        firsts = dated.dropDuplicates(RECORD_KEY)
         for zone, columns in ((staging, STAGED_RECORD_DDL), (quarantine, QUARANTINED_RECORD_DDL)):
             known = read_batches(spark, zone, columns).where(F.col("ingest_date").isin(days) & (F.col("batch") != batch_id))
             firsts = firsts.join(known.select(*RECORD_KEY), RECORD_KEY, "left_anti")
