@@ -48,7 +48,7 @@ def test_merge_matches_trimmed_twins_with_smallest_id(spark):
         f_trips_staging=spark.createDataFrame([], mart_store.MART_TABLES["f_trips_staging"]),
         f_trips=spark.createDataFrame([], mart_store.MART_TABLES["f_trips"]),
     )
-    mart_store.write_mart(existing, mart, "overwrite")
+    mart_store.replace_mart(existing, mart)
     added = jobs.load_merge(spark, _trips(spark, BATCH_A[:1]), mart)
     row = added.first()
     assert (row.sk_region, row.sk_datasource, row.sk_date, row.id) == (3, 1, 5, 1)

@@ -28,7 +28,7 @@ from tripmart.sources.landing_files import read_landing_csv
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="Trip data to a star schema, on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest", "process", "load", "rebuild", "backfill", "check"):
+    for name in ("ingest", "process", "load", "rebuild", "backfill", "check", "compact"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--root", required=True, help="folder holding the zones and the mart")
         if name in ("ingest", "rebuild"):
@@ -69,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         days = jobs.backfill(spark, zone, args.first, args.last)
         print(f"reprocessed {len(days)} ingest dates")
+    elif args.command == "compact":
+        jobs.compact(spark, zone.mart)
     elif args.command == "check":
         violations = jobs.integrity_violations(spark, zone.mart)
         found = violations.limit(20).collect()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tripmart.operators import quality, star
 from tripmart.operators.ids import number_rows
 from tripmart.operators.trips import classified, enrich, processed_rows, staged, trips_from_processed
 from tripmart.schemas import NULL_TOKENS
-from tripmart.session import broadcast_if_small, checkpointed
+from tripmart.session import broadcast_if_small, checkpointed, session_settings
 from tripmart.sources import mart_store, zones
 from tripmart.sources.mart_store import MartTables
 
@@ -34,8 +34,8 @@ class RejectedRowsError(ValueError):
 
 
 class LoadValidationError(RuntimeError):
-    """Raised when a mart fails its checks: before a replace (nothing is overwritten
-    then) or in the key checks of the tables just written."""
+    """Raised when a new mart, or the facts that a merge would add, fail their checks.
+    The mart in use keeps its facts then."""
 
 
 @dataclass
@@ -193,16 +193,34 @@ def check_mart(spark: SparkSession, mart: str) -> None:
 def load_replace(trips: DataFrame, mart: str) -> MartTables:
     """Replace the whole mart with one built from ``trips``. Returns the written tables.
 
-    The new tables are validated before anything is overwritten; after the
-    write, primary and foreign keys of the stored tables are checked.
+    The new tables are validated before they are written, and their stored
+    primary and foreign keys before readers see them. Until then, the old mart
+    stays in use.
     """
     tables = build_mart(trips)
     validate(tables)
-    mart_store.write_mart(tables, mart, "overwrite")
-    check_mart(trips.sparkSession, mart)
+    mart_store.replace_mart(tables, mart, check=check_mart)
     return tables
 
 
+def compact(spark: SparkSession, mart: str) -> None:
+    """Rewrite the facts of many small merges into few files, each with a range of business keys of its own."""
+    current = mart_store.read_mart(spark, mart)
+    mart_store.replace_mart(replace(current, f_trips=current.f_trips.repartitionByRange("sk_business")), mart)
+
+
+def check_new_facts(facts: DataFrame, count: int, largest_id: int) -> None:
+    """Raise unless all ``count`` new facts found their members and have ids of their own above ``largest_id``."""
+    keys = ["sk_region", "sk_datasource", "sk_date", "sk_business"]
+    found = facts.agg(
+        F.count("*").alias("rows"), F.min("id").alias("first"), F.countDistinct("id").alias("ids"), *[F.count(k).alias(k) for k in keys]
+    ).first()
+    if any(found[name] != count for name in ("rows", *keys)):
+        raise LoadValidationError(f"only {min(found[name] for name in ('rows', *keys))} of {count} new facts have all keys")
+    if found.ids != count or (count and found.first <= largest_id):
+        raise LoadValidationError("new facts would repeat an id")
+
+
 def _known_members(lookups: star.Lookups) -> DataFrame:
     """``kind, member``: every existing member name, and every existing date as yyyy-MM-dd."""
     return (
@@ -238,6 +256,10 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
     New members of all three dimensions are found in one pass, and only the
     dimensions that gained members are renumbered and appended, so a batch
     of known members costs a single anti join.
+
+    The cost of a small batch does not grow with the mart's history: its business
+    keys are looked up through the fact table's index, and the largest id comes
+    from file footers. New facts are checked before any is written.
     """
     current = mart_store.read_mart(spark, mart)
     rows = checkpointed(star.staging_rows(trips))
@@ -261,10 +283,16 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
 
     merged = mart_store.read_mart(spark, mart)
     lookups = star.lookups_from_dimensions(merged.d_region, merged.d_datasource, merged.d_date)
-    fresh = checkpointed(star.unseen(rows, current.f_trips, rows=count))
+    known_facts = current.f_trips
+    if count <= mart_store.MOST_LOOKUP_KEYS:
+        known_facts = mart_store.facts_with_keys(known_facts, [r[0] for r in rows.select("business_key").collect()])
+    with session_settings(spark, mart_store.LOOKUP_SETTINGS):
+        fresh = checkpointed(star.unseen(rows, known_facts, rows=count))
     fresh_count = fresh.count()
-    staging = star.fact_staging(fresh, start=_max_id(current.f_trips), count=fresh_count)
+    largest_id = mart_store.largest_fact_id(spark, mart)
+    staging = star.fact_staging(fresh, start=largest_id, count=fresh_count)
     facts = checkpointed(star.fact_rows(star.resolve_keys(staging, lookups)))
+    check_new_facts(facts, fresh_count, largest_id)
     mart_store.write_table(star.fact_staging(rows, count=count), mart, "f_trips_staging", "overwrite")
     if fresh_count:
         mart_store.write_table(facts, mart, "f_trips", "append")
@@ -286,9 +314,9 @@ def rebuild(spark: SparkSession, landing: DataFrame, zone: Zones) -> MartTables:
     """Ingest every landing row, process every ingest date (quarantining bad rows)
     and replace the mart with one built from all accepted trips.
 
-    Every step overwrites what it writes (the staging zone, each ingest
-    date's snapshot and quarantine, each mart table, dimensions first), so
-    rerunning after an interruption leaves no trace of the stopped run.
+    Every step replaces what it writes (the staging zone, each ingest
+    date's snapshot and quarantine, the mart), so a rerun after an interruption
+    ends like an uninterrupted run.
     """
     ingest(landing, zone.staging, mode="overwrite")
     # The mart is built from the staged rows too; the processed zone's many

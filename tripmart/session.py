@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +75,31 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tripmart-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def in_store(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as it takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever store it lies."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, location = in_store(spark, path)
     return store.exists(location) and store.getFileStatus(location).isDirectory()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the jobs that run inside, and restore them afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a Parquet table named ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

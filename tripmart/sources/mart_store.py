@@ -1,27 +1,81 @@
-"""The mart: five Parquet tables in one folder.
+"""The mart: five Parquet tables, kept in versions.
 
 Tables are ``d_region``, ``d_datasource``, ``d_date``, ``f_trips_staging``
 and ``f_trips``. Parquet tables have no identity columns, constraints or
-multi-table transactions, so ids are computed by the loaders, integrity is
-checked by ``operators.quality``, and a load writes dimensions first and facts
-last, so that a rerun of an interrupted load rewrites everything it touched.
+multi-table transactions, so ids are computed by the loaders and integrity is
+checked by ``operators.quality``.
+
+A replacement writes all tables to a new version folder and then marks it as
+ready with one empty file. Readers use the newest ready version, so they see the
+old mart or the new one, never a mixture, and a replacement that stops anywhere
+leaves the old mart in use. Merges append to the version in use, dimensions
+before facts. One job at a time may write to a mart. Old versions stay until
+somebody deletes them (``old_versions`` lists them).
+
+Facts are sorted by business key and carry Bloom filters of it, which makes
+``facts_with_keys`` an index lookup: Parquet row groups that cannot hold any of
+the keys are not read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import MART_TABLES
-from tripmart.session import broadcast_if_small
+from tripmart.session import broadcast_if_small, in_store, is_folder, session_settings
 from tripmart.sources import tables
 
 
-def table_location(mart: str, table: str) -> str:
-    return f"{mart.rstrip('/')}/{table}"
+READY = "_READY"
+VERSION = "version-"
+
+# How the fact table's business keys are indexed.
+KEY_INDEX = {
+    "parquet.bloom.filter.enabled#sk_business": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#sk_business": "0.001",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+
+# Keys that one lookup may name, and how many of them form one condition.
+MOST_LOOKUP_KEYS = 10_000
+_KEYS_PER_CONDITION = 200
+# Lets Parquet test each key of a condition instead of their range.
+LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_CONDITION)}
+# Lets Spark answer a maximum from the files' footers.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+
+def _versions(spark: SparkSession, mart: str) -> list[str]:
+    """Folders of all versions, ready or not, oldest first."""
+    store, location = in_store(spark, mart)
+    if not store.exists(location):
+        return []
+    names = [entry.getPath().getName() for entry in store.listStatus(location)]
+    return [f"{mart.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(VERSION)]
+
+
+def _is_ready(spark: SparkSession, version: str) -> bool:
+    store, marker = in_store(spark, f"{version}/{READY}")
+    return store.exists(marker)
+
+
+def version_in_use(spark: SparkSession, mart: str) -> str:
+    """The folder whose tables readers see: the newest ready version, or ``mart`` itself if it has none."""
+    ready = (version for version in reversed(_versions(spark, mart)) if _is_ready(spark, version))
+    return next(ready, mart.rstrip("/"))
+
+
+def old_versions(spark: SparkSession, mart: str) -> list[str]:
+    """Version folders that a later ready version has replaced, to be deleted once no reader needs them."""
+    return [version for version in _versions(spark, mart) if version < version_in_use(spark, mart)]
 
 
 @dataclass
@@ -43,29 +97,81 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _read(spark: SparkSession, version: str, table: str) -> DataFrame:
+    return spark.read.schema(MART_TABLES[table]).parquet(f"{version}/{table}")
+
+
 def read_mart_table(spark: SparkSession, mart: str, table: str) -> DataFrame:
-    return spark.read.schema(MART_TABLES[table]).parquet(table_location(mart, table))
+    return _read(spark, version_in_use(spark, mart), table)
 
 
 def read_mart(spark: SparkSession, mart: str) -> MartTables:
-    return MartTables(**{t: read_mart_table(spark, mart, t) for t in MART_TABLES})
+    """All tables, of one version."""
+    version = version_in_use(spark, mart)
+    return MartTables(**{table: _read(spark, version, table) for table in MART_TABLES})
+
+
+def mart_exists(spark: SparkSession, mart: str) -> bool:
+    version = version_in_use(spark, mart)
+    return all(is_folder(spark, f"{version}/{table}") for table in MART_TABLES)
 
 
 def create_mart(spark: SparkSession, mart: str) -> None:
-    """Create (or empty) all five tables, dimensions first."""
-    for table, schema in MART_TABLES.items():
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(table_location(mart, table))
+    """Create (or empty) all five tables."""
+    replace_mart(MartTables(**{t: spark.createDataFrame([], schema) for t, schema in MART_TABLES.items()}), mart)
+
+
+def _write(df: DataFrame, version: str, table: str, mode: str) -> None:
+    rows, options = _conform(df, table), {}
+    if table == "f_trips":
+        rows, options = rows.sortWithinPartitions("sk_business"), KEY_INDEX
+    rows.write.mode(mode).options(**options).parquet(f"{version}/{table}")
 
 
 def write_table(df: DataFrame, mart: str, table: str, mode: str) -> None:
-    """Write one table with its declared column types; ``mode`` is 'overwrite' or 'append'."""
-    _conform(df, table).write.mode(mode).parquet(table_location(mart, table))
+    """Write one table of the version in use with its declared column types; ``mode`` is 'overwrite' or 'append'."""
+    _write(df, version_in_use(df.sparkSession, mart), table, mode)
+
 
+def replace_mart(tables: MartTables, mart: str, check: Callable[[SparkSession, str], None] | None = None) -> None:
+    """Replace all tables at once.
 
-def write_mart(tables: MartTables, mart: str, mode: str) -> None:
-    """Write all tables in load order: dimensions, staging facts, facts."""
+    ``check`` gets the session and the folder of the written tables before
+    readers see them. If it raises, or the job stops, the old mart stays in use.
+    ``tables`` may be read from the old mart.
+    """
+    spark = tables.f_trips.sparkSession
+    known = _versions(spark, mart)
+    number = int(known[-1].rpartition(VERSION)[2]) + 1 if known else 1
+    version = f"{mart.rstrip('/')}/{VERSION}{number:08}"
     for table, df in tables.as_dict().items():
-        write_table(df, mart, table, mode)
+        _write(df, version, table, "errorifexists")
+    if check is not None:
+        check(spark, version)
+    store, marker = in_store(spark, f"{version}/{READY}")
+    store.createNewFile(marker)
+
+
+def facts_with_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The facts that have one of the business ``keys``.
+
+    Keys are tested in sorted groups, whose conditions form a balanced tree: a
+    long chain would exhaust the stack of Parquet's filters. Run the lookup
+    under ``LOOKUP_SETTINGS`` to read only row groups that may hold a key.
+    """
+    ordered = sorted(keys)
+    tests = [
+        F.col("sk_business").isin(ordered[at : at + _KEYS_PER_CONDITION]) for at in range(0, len(keys), _KEYS_PER_CONDITION)
+    ]
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    return facts.where(tests[0] if tests else F.lit(False))
+
+
+def largest_fact_id(spark: SparkSession, mart: str) -> int:
+    """The largest id of the fact table, from the statistics in its files' footers; 0 if it is empty."""
+    with session_settings(spark, _FOOTER_SETTINGS):
+        return read_mart_table(spark, mart, "f_trips").agg(F.max("id")).first()[0] or 0
 
 
 def compact_facts(facts: DataFrame, dates: DataFrame, path: str) -> None:
@@ -125,15 +231,17 @@ def named_facts(mart: MartTables) -> DataFrame:
 def register_catalog(spark: SparkSession, mart: str, database: str = "tripmart") -> list[str]:
     """Register the mart's tables in the session catalog as Parquet tables over their folders.
 
-    Existing registrations are replaced; the data is not touched. Returns the
-    qualified table names, so SQL users can query ``tripmart.f_trips``.
+    Existing registrations are replaced; the data is not touched. The tables are
+    those of the version in use, so register them again after a replacement.
+    Returns the qualified table names, so SQL users can query ``tripmart.f_trips``.
     """
+    version = version_in_use(spark, mart)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for table, schema in MART_TABLES.items():
         name = f"`{database}`.`{table}`"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        location = table_location(mart, table).replace("'", "\\'")
+        location = f"{version}/{table}".replace("'", "\\'")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
         names.append(f"{database}.{table}")

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions import hour_start_utc, utc_date
 from tripmart.operators.trips import classified, enrich, staged
 from tripmart.plans import jobs
-from tripmart.schemas import MART_TABLES, RAW_COLUMNS
+from tripmart.schemas import RAW_COLUMNS
 from tripmart.sources import mart_store
 from tripmart.sources.records import DEFAULT_PARTITION_KEY, decode_records, trip_payloads
 
@@ -170,7 +170,7 @@ def count_trips_per_region_day(
 
 
 def _ensure_mart(spark: SparkSession, mart: str) -> None:
-    if not all(path_exists(spark, mart_store.table_location(mart, t)) for t in MART_TABLES):
+    if not mart_store.mart_exists(spark, mart):
         mart_store.create_mart(spark, mart)
 
 
