@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 
 import pytest
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripmart.plans.publish_queries import export_extracts, import_extracts
 from tripmart.operators.trips import accepted_trips, staged
-from tripmart.session import work_dir
+from tripmart.schemas import RAW_COLUMNS
+from tripmart.session import session_settings, work_dir
 from tripmart.sources import extracts, mart_store
 from tripmart.sources.landing_files import read_landing_csv
 from tests.helpers import landing_rows
@@ -41,6 +43,28 @@ def test_landing_csv_keeps_text_and_rejects_reordered_headers(spark):
         read_landing_csv(spark, bad).collect()
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rng, lines, expected = random.Random(4), [",".join(RAW_COLUMNS)], []
+    for n in range(3000):
+        # Values made up for the test: quotes, commas and line breaks that look like records of their own.
+        values = [f"r{n}", rng.choice(["x", "", 'a "b" c', "é,\n"]), "\n".join(["p,q,r,s,t"] * rng.randrange(4)), "t", '\n"\n"']
+        quoted = ['"' + v.replace('"', '""') + '"' if set(v) & set('",\n') or rng.random() < 0.1 else v for v in values]
+        expected.append(tuple(None if q == "" else v for v, q in zip(values, quoted, strict=True)))
+        lines += [",".join(quoted), *[""] * (n % 50 == 0), *["short,line"] * (n % 100 == 0)]
+    expected.append(("long", "\n" * 20_000, "c", "d", "e"))
+    lines.append('long,"' + "\n" * 20_000 + '",c,d,e')
+    for name, end in (("lf", "\n"), ("none", "")):
+        (tmp_path / f"{name}.csv").write_text("\ufeff" + "\n".join(lines) + end, encoding="utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4001", "spark.sql.files.openCostInBytes": "1"}):
+        rows = read_landing_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 50
+        found = rows.collect()
+    for name in ("lf", "none"):
+        of_file = [r for r in found if r.source_file.endswith(f"{name}.csv")]
+        assert sorted(map(str, (tuple(r)[:5] for r in of_file if r.malformed is None))) == sorted(map(str, expected))
+        assert [r.malformed for r in of_file if r.malformed is not None] == ["short,line"] * 30
+
+
 def test_extract_lines_quote_only_when_needed(spark):
     df = spark.createDataFrame(
         [("plain",), ("a,b",), ('say "hi"',), (" lead",), ("trail ",), ("",), (None,)], "v string"

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import RAW_COLUMNS, RAW_SCHEMA
+from tripmart.sources.split_csv import read_split_csv
 
-# How landing files are written, for batch and streaming readers alike. Quoted
-# values may hold line breaks, so a file is read by one task.
+# How the streaming reader takes landing files. Quoted values may hold line
+# breaks, so it reads a file in one task.
 CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
@@ -36,10 +37,11 @@ def read_landing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
     ``malformed`` is the text of a line that does not have five fields, else NULL.
     ``landed_at`` is the file's modification time, which an object store sets
-    on upload.
+    on upload. A large file is read by many tasks.
     """
-    reader = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
-    return with_file(reader.csv(list(paths) if not isinstance(paths, str) else paths))
+    return read_split_csv(spark, [paths] if isinstance(paths, str) else list(paths), RAW_COLUMNS).select(
+        *RAW_COLUMNS, "malformed", "source_file", "landed_at"
+    )
 
 
 def with_file(rows: DataFrame) -> DataFrame:

@@ -22,21 +22,22 @@ _VALUE = re.compile(r'(?:"([^"]*(?:""[^"]*)*)(?:"|\Z))?([^,\n]*)(,|\n|\Z)')
 RECORDS_PER_BATCH = 10_000
 
 
-def _records(text: str) -> Iterator[tuple[list[str], str]]:
+def csv_records(text: str, empty: str | None = "") -> Iterator[tuple[list[str | None], str]]:
     """Values and original text of each record that is not an empty line.
 
     Outside quotes, a line feed or a carriage return and line feed end a record.
-    A carriage return anywhere else belongs to its value.
+    A carriage return anywhere else belongs to its value. An unquoted empty value
+    is given as ``empty``.
     """
     start, values = 0, []
     for found in _VALUE.finditer(text):
         quoted, rest, end = found.groups()
         if end == "\n":
             rest = rest.removesuffix("\r")
-        values.append(rest if quoted is None else quoted.replace('""', '"') + rest)
+        values.append(rest or empty if quoted is None else quoted.replace('""', '"') + rest)
         if end == ",":
             continue
-        if quoted is not None or values != [""]:
+        if quoted is not None or values != [empty]:
             yield values, text[start : found.start(3)]
         if not end:
             return
@@ -49,7 +50,7 @@ def parse_file(content: bytes) -> Iterator[tuple[int, list[str] | None, str | No
     A file whose first record is not the expected header gives row 0 only.
     """
     text = content.decode("utf-8-sig", errors="replace")
-    records = _records(text)
+    records = csv_records(text)
     header, _ = next(records, (None, None))
     if header != RAW_COLUMNS:
         yield 0, None, "bad_header", text.split("\n", 1)[0]
