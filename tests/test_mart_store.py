@@ -10,6 +10,7 @@ from tripmart.operators.trips import accepted_trips, staged
 from tripmart.plans import jobs
 from tripmart.session import session_settings, work_dir
 from tripmart.sources import mart_store
+from tripmart.sources.key_index import LOOKUP_SETTINGS, MOST_KEYS, rows_with_keys
 
 
 def _trips(spark, rows):
@@ -76,15 +77,15 @@ def test_a_lookup_reads_only_row_groups_that_may_hold_its_keys(spark):
     mart_store.create_mart(spark, mart)
     mart_store.write_table(_facts(spark, range(60_000)).repartitionByRange(4, "sk_business"), mart, "f_trips", "append")
     facts = mart_store.read_mart_table(spark, mart, "f_trips")
-    with session_settings(spark, mart_store.LOOKUP_SETTINGS):
-        unknown = mart_store.facts_with_keys(facts, [_uuid(n) for n in range(100_000, 100_005)])
+    with session_settings(spark, LOOKUP_SETTINGS):
+        unknown = rows_with_keys(facts, "sk_business", [_uuid(n) for n in range(100_000, 100_005)])
         assert (_scanned_rows(unknown), unknown.count()) == (0, 0)
-        one = mart_store.facts_with_keys(facts, [_uuid(77)])
+        one = rows_with_keys(facts, "sk_business", [_uuid(77)])
         assert [r.id for r in one.collect()] == [77]
         assert _scanned_rows(one) <= 20_000
-        many = mart_store.facts_with_keys(facts, [_uuid(n) for n in range(59_000, 59_000 + mart_store.MOST_LOOKUP_KEYS)])
+        many = rows_with_keys(facts, "sk_business", [_uuid(n) for n in range(59_000, 59_000 + MOST_KEYS)])
         assert many.count() == 1000
-        assert mart_store.facts_with_keys(facts, []).count() == 0
+        assert rows_with_keys(facts, "sk_business", []).count() == 0
     assert mart_store.largest_fact_id(spark, mart) == 59_999
 
 

@@ -3,9 +3,12 @@
 import datetime as dt
 import itertools
 import random
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.helpers import BATCH_A, BATCH_B, UTC, broken_mart, landing_rows
 from tripmart.functions.times import utc_date
@@ -81,6 +84,17 @@ def test_publishing_replaces_tables_that_reference_each_other(spark):
         written = mart_store.named_facts(mart_store.read_mart(spark, f"{root}/mart"))
         names = ["id", "sk_business", "region_name", "datasource", "date"]
         assert facts.count() == 3 and _rows(facts.select(*names)) == _rows(written.select(*names))
+    mart, before = mart_store.read_mart(spark, f"{root}/mart"), _rows(facts)
+    for broken in (
+        replace(mart, f_trips=mart.f_trips.withColumn("sk_region", F.lit(99))),
+        replace(mart, f_trips=mart.f_trips.withColumn("id", F.assert_true(F.lit(False)).cast("long"))),
+    ):
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            publish_queries.publish_mart(broken, url, "replace", driver)
+        left = mart_store.named_facts(
+            mart_store.MartTables(**{name: jdbc.read_table(spark, url, name, driver) for name in MART_TABLES})
+        )
+        assert _rows(left.select(facts.columns)) == before
     orphan = mart_store.read_mart_table(spark, f"{root}/mart", "f_trips").limit(1).selectExpr(
         "id + 100 AS id", "origin", "destination", "99 AS sk_region", "sk_datasource", "sk_date", "sk_business"
     )

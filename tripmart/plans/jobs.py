@@ -26,6 +26,7 @@ from tripmart.operators.trips import classified, enrich, processed_rows, staged,
 from tripmart.schemas import NULL_TOKENS
 from tripmart.session import broadcast_if_small, checkpointed, session_settings
 from tripmart.sources import mart_store, zones
+from tripmart.sources.key_index import LOOKUP_SETTINGS, rows_known_to
 from tripmart.sources.mart_store import MartTables
 
 
@@ -283,10 +284,8 @@ def load_merge(spark: SparkSession, trips: DataFrame, mart: str) -> DataFrame:
 
     merged = mart_store.read_mart(spark, mart)
     lookups = star.lookups_from_dimensions(merged.d_region, merged.d_datasource, merged.d_date)
-    known_facts = current.f_trips
-    if count <= mart_store.MOST_LOOKUP_KEYS:
-        known_facts = mart_store.facts_with_keys(known_facts, [r[0] for r in rows.select("business_key").collect()])
-    with session_settings(spark, mart_store.LOOKUP_SETTINGS):
+    with session_settings(spark, LOOKUP_SETTINGS):
+        known_facts = rows_known_to(rows, "business_key", count, current.f_trips, "sk_business")
         fresh = checkpointed(star.unseen(rows, known_facts, rows=count))
     fresh_count = fresh.count()
     largest_id = mart_store.largest_fact_id(spark, mart)

@@ -106,7 +106,7 @@ def stream_trips_per_region_day(spark: SparkSession, folder: str) -> DataFrame:
     _run_twice(
         lambda: stream_jobs.count_trips_per_region_day(_records(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     )
-    return spark.read.parquet(f"{root}/counts").select("region", "date", "trips")
+    return stream_jobs.trip_counts(spark, f"{root}/counts")
 
 
 def mart_facts_by_member(spark: SparkSession, mart: str) -> DataFrame:

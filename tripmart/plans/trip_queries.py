@@ -187,28 +187,35 @@ def mart_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_trips(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """The ``n`` distinct accepted trips with the smallest business keys, for a person to read."""
-    trips = distinct_trips(
-        landing_trips(spark, folder),
+    """The ``n`` distinct accepted trips with the smallest business keys, for a person to read.
+
+    Business keys are hashes, so the smallest ones lie below a limit that follows
+    from the number of rows. Only trips below it are shuffled; if they are too
+    few, the limit rises until it excludes nothing.
+    """
+    trips = landing_trips(spark, folder)
+    share = PREVIEW_MARGIN * n / max(1, tables.landing(spark, folder).count())
+    while True:
+        near = trips.where(F.col("business_key") < f"{int(share * 16**8):08x}") if share < 1 else trips
+        found = checkpointed(_preview(near).orderBy("business_key").limit(n))
+        if share >= 1 or found.count() >= n:
+            return found.orderBy("business_key")
+        share *= PREVIEW_MARGIN
+
+
+# Rows expected below the first limit, for each one wanted: many are repeats or rejected.
+PREVIEW_MARGIN = 50
+
+
+def _preview(trips: DataFrame) -> DataFrame:
+    coordinates = ("origin_x", "origin_y", "destination_x", "destination_y")
+    return distinct_trips(trips, "region", "datetime", "datasource", *coordinates).select(
+        "business_key",
         "region",
         "datetime",
         "datasource",
-        "origin_x",
-        "origin_y",
-        "destination_x",
-        "destination_y",
-    )
-    return (
-        trips.select(
-            "business_key",
-            "region",
-            "datetime",
-            "datasource",
-            F.concat_ws(" ", "origin_x", "origin_y").alias("origin_coord"),
-            F.concat_ws(" ", "destination_x", "destination_y").alias("destination_coord"),
-        )
-        .orderBy("business_key")
-        .limit(n)
+        F.concat_ws(" ", "origin_x", "origin_y").alias("origin_coord"),
+        F.concat_ws(" ", "destination_x", "destination_y").alias("destination_coord"),
     )
 
 

@@ -12,17 +12,14 @@ leaves the old mart in use. Merges append to the version in use, dimensions
 before facts. One job at a time may write to a mart. Old versions stay until
 somebody deletes them (``old_versions`` lists them).
 
-Facts are sorted by business key and carry Bloom filters of it, which makes
-``facts_with_keys`` an index lookup: Parquet row groups that cannot hold any of
-the keys are not read.
+Facts are indexed by business key (see ``key_index``), so that a merge need not
+read the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,24 +28,12 @@ from pyspark.sql import types as T
 from tripmart.schemas import MART_TABLES
 from tripmart.session import broadcast_if_small, in_store, is_folder, session_settings
 from tripmart.sources import tables
+from tripmart.sources.key_index import index_options
 
 
 READY = "_READY"
 VERSION = "version-"
 
-# How the fact table's business keys are indexed.
-KEY_INDEX = {
-    "parquet.bloom.filter.enabled#sk_business": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.fpp#sk_business": "0.001",
-    "parquet.bloom.filter.max.bytes": str(4 << 20),
-}
-
-# Keys that one lookup may name, and how many of them form one condition.
-MOST_LOOKUP_KEYS = 10_000
-_KEYS_PER_CONDITION = 200
-# Lets Parquet test each key of a condition instead of their range.
-LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_CONDITION)}
 # Lets Spark answer a maximum from the files' footers.
 _FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
@@ -124,7 +109,7 @@ def create_mart(spark: SparkSession, mart: str) -> None:
 def _write(df: DataFrame, version: str, table: str, mode: str) -> None:
     rows, options = _conform(df, table), {}
     if table == "f_trips":
-        rows, options = rows.sortWithinPartitions("sk_business"), KEY_INDEX
+        rows, options = rows.sortWithinPartitions("sk_business"), index_options("sk_business")
     rows.write.mode(mode).options(**options).parquet(f"{version}/{table}")
 
 
@@ -152,22 +137,6 @@ def replace_mart(tables: MartTables, mart: str, check: Callable[[SparkSession, s
     store.createNewFile(marker)
 
 
-def facts_with_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The facts that have one of the business ``keys``.
-
-    Keys are tested in sorted groups, whose conditions form a balanced tree: a
-    long chain would exhaust the stack of Parquet's filters. Run the lookup
-    under ``LOOKUP_SETTINGS`` to read only row groups that may hold a key.
-    """
-    ordered = sorted(keys)
-    tests = [
-        F.col("sk_business").isin(ordered[at : at + _KEYS_PER_CONDITION]) for at in range(0, len(keys), _KEYS_PER_CONDITION)
-    ]
-    while len(tests) > 1:
-        tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
-    return facts.where(tests[0] if tests else F.lit(False))
-
-
 def largest_fact_id(spark: SparkSession, mart: str) -> int:
     """The largest id of the fact table, from the statistics in its files' footers; 0 if it is empty."""
     with session_settings(spark, _FOOTER_SETTINGS):

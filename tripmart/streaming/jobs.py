@@ -7,7 +7,7 @@
   records. Redeliveries are found among the records of the same arrival dates.
 - ``count_arrivals``: records per shard and arrival hour.
 - ``count_trips_per_region_day``: distinct fingerprints per region and trip
-  date, late trips included (state holds every fingerprint seen).
+  date, late trips included.
 - ``merge_stream_into_mart``: each micro-batch of landing rows or records is
   validated, quarantined or merged into the mart; merging is idempotent, so
   a replayed batch adds nothing.
@@ -28,7 +28,9 @@ from tripmart.functions import hour_start_utc, utc_date
 from tripmart.operators.trips import classified, enrich, staged
 from tripmart.plans import jobs
 from tripmart.schemas import RAW_COLUMNS
+from tripmart.session import checkpointed, session_settings
 from tripmart.sources import mart_store
+from tripmart.sources.key_index import LOOKUP_SETTINGS, index_options, rows_known_to
 from tripmart.sources.records import DEFAULT_PARTITION_KEY, decode_records, trip_payloads
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -143,30 +145,45 @@ def count_arrivals(record_stream: DataFrame, out: str, checkpoint: str, trigger:
     return _start(counts, checkpoint, trigger, mode="complete", fn=_overwrite_result(out)).start()
 
 
+SEEN_TRIP_DDL = "md5 STRING, batch INT"
+TRIP_COUNT_DDL = "region STRING, date DATE, trips BIGINT, batch INT"
+
+
 def count_trips_per_region_day(
     record_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Distinct accepted trips per region member and trip date, kept current in ``out``.
+    """Count distinct accepted trips per region member and trip date; ``trip_counts`` reads the result.
 
-    Records are decoded and validated like batch rows; record keys and then
-    fingerprints are deduplicated with streaming state, so redeliveries,
-    resends and repeats count once and a trip arriving weeks late still
-    counts.
+    Records are decoded and validated like batch rows. Each batch looks its
+    fingerprints up among those counted before, and adds only what is new:
+    redeliveries, resends and repeats count once, and a trip arriving weeks late
+    still counts. No streaming state is kept, and a batch that runs again
+    replaces what it added.
     """
-    decoded = (
-        decode_records(record_stream, apply_null_tokens=False)
-        .where(F.col("reason").isNull())
-        .select(*RECORD_KEY, *RAW_COLUMNS)
-        .dropDuplicates(RECORD_KEY)
-    )
-    # Redeliveries are dropped right after decoding: they are exact copies,
-    # so only first deliveries are validated and fingerprinted.
-    trips = enrich(classified(staged(decoded.select(*RAW_COLUMNS))))
-    keys = trips.select("md5", "region_member", "trip_date").dropDuplicates(["md5"])
-    counts = keys.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date")).agg(
-        F.count(F.lit(1)).cast("long").alias("trips")
-    )
-    return _start(counts, checkpoint, trigger, mode="complete", fn=_overwrite_result(out)).start()
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = decode_records(batch, apply_null_tokens=False).where(F.col("reason").isNull())
+        # Redeliveries are exact copies, so only first deliveries are validated and fingerprinted.
+        firsts = decoded.select(*RECORD_KEY, *RAW_COLUMNS).dropDuplicates(RECORD_KEY)
+        trips = enrich(classified(staged(firsts.select(*RAW_COLUMNS))))
+        found = checkpointed(trips.select("md5", "region_member", "trip_date").dropDuplicates(["md5"]))
+        counted = read_batches(spark, f"{out}/seen", SEEN_TRIP_DDL).where(F.col("batch") != batch_id)
+        with session_settings(spark, LOOKUP_SETTINGS):
+            known = rows_known_to(found, "md5", found.count(), counted, "md5")
+            fresh = checkpointed(found.join(known, "md5", "left_anti"))
+        seen = fresh.select("md5").sortWithinPartitions("md5").write.options(**index_options("md5"))
+        seen.mode("overwrite").parquet(batch_folder(f"{out}/seen", batch_id))
+        counts = fresh.groupBy(F.col("region_member").alias("region"), F.col("trip_date").alias("date"))
+        counts = counts.agg(F.count("*").alias("trips")).coalesce(1)
+        counts.write.mode("overwrite").parquet(batch_folder(f"{out}/counts", batch_id))
+
+    return _start(record_stream, checkpoint, trigger, fn=add_batch).start()
+
+
+def trip_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``region``, ``date`` and ``trips``, as ``count_trips_per_region_day`` has kept them in ``out``."""
+    return read_batches(spark, f"{out}/counts", TRIP_COUNT_DDL).groupBy("region", "date").agg(F.sum("trips").alias("trips"))
 
 
 def _ensure_mart(spark: SparkSession, mart: str) -> None:
