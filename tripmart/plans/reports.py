@@ -20,7 +20,7 @@ from tripmart.functions import grid_cell, hours_between
 from tripmart.operators.trips import classified, distinct_trips, enrich, keys_by_ingest_date, staged
 from tripmart.plans.trip_queries import landing_trips
 from tripmart.plans.trip_sql import with_trips
-from tripmart.session import checkpointed
+from tripmart.session import broadcast_if_small, checkpointed
 from tripmart.sources import tables
 
 # Grid cell size for route and similar-trip reports, in degrees.
@@ -157,15 +157,23 @@ def route_hourly_profile(spark: SparkSession, folder: str, cell: float = DEFAULT
     """When each route is used: its trips per region and start hour, ranked within the hour.
 
     A route joins two grid cells. ``hour_share`` is the hour's part of the
-    route's trips in the region.
+    route's trips in the region. Ranks come from the numbers of routes with equally
+    many trips, of which an hour has few, so no task sorts all routes of a region.
     """
-    trips = group_similar_trips(spark, folder, cell).select("region", "hour", *ROUTE, "trips")
-    busiest = Window.partitionBy("region", "hour").orderBy(F.desc("trips"))
     whole = Window.partitionBy("region", *ROUTE)
-    return (
-        trips.withColumn("rank", F.rank().over(busiest).cast("int"))
+    trips = checkpointed(
+        group_similar_trips(spark, folder, cell)
+        .select("region", "hour", *ROUTE, "trips")
         .withColumn("route_trips", F.sum("trips").over(whole))
-        .withColumn("hour_share", F.col("trips") / F.col("route_trips"))
+    )
+    busier = Window.partitionBy("region", "hour").orderBy(F.desc("trips")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        trips.groupBy("region", "hour", "trips")
+        .agg(F.count("*").alias("routes"))
+        .select("region", "hour", "trips", (F.coalesce(F.sum("routes").over(busier), F.lit(0)) + 1).cast("int").alias("rank"))
+    )
+    return trips.join(broadcast_if_small(ranks), ["region", "hour", "trips"]).select(
+        *("region", "hour", *ROUTE, "trips", "rank", "route_trips"), (F.col("trips") / F.col("route_trips")).alias("hour_share")
     )
 
 
