@@ -18,6 +18,7 @@ from tripmart.schemas import LANDING_SCHEMA, RAW_COLUMNS, TRIP_RECORD_SCHEMA
 from tripmart.session import broadcast_if_small, work_dir
 from tripmart.sources import mart_store, tables
 from tripmart.streaming import jobs as stream_jobs
+from tripmart.streaming import uploads
 from tripmart.streaming.sources import table_stream
 
 
@@ -135,13 +136,21 @@ def stream_records_to_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_to_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart kept current as landing files arrive, starting empty: facts with their members."""
+    """The mart kept current upload by upload, oldest first, starting empty: facts with their members."""
     root = work_dir(spark, "landing-mart")
-    _run_twice(
-        lambda: stream_jobs.merge_stream_into_mart(
-            spark, _landing(spark, folder), f"{root}/mart", f"{root}/quarantine", f"{root}/checkpoint"
+
+    def announce_and_merge():
+        uploads.announce_uploads(spark, tables.landing(spark, folder), f"{root}/uploads")
+        return stream_jobs.merge_stream_into_mart(
+            spark,
+            uploads.upload_stream(spark, f"{root}/uploads"),
+            f"{root}/mart",
+            f"{root}/quarantine",
+            f"{root}/checkpoint",
+            rows_of=lambda batch: uploads.rows_of_uploads(tables.landing(spark, folder), batch),
         )
-    )
+
+    _run_twice(announce_and_merge)
     return mart_facts_by_member(spark, f"{root}/mart")
 
 

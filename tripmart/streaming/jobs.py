@@ -199,17 +199,22 @@ def merge_stream_into_mart(
     checkpoint: str,
     trigger: dict | None = None,
     records: bool = False,
+    rows_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep the mart current: each micro-batch is validated, quarantined or merged.
 
     ``stream`` holds landing rows, or trip records when ``records`` is true
-    (unreadable records are quarantined with their reason). Null tokens and
+    (unreadable records are quarantined with their reason). A stream that only
+    announces what has landed needs ``rows_of``, which fetches the landing rows
+    of a micro-batch (see ``streaming.uploads``). Null tokens and
     acceptance rules are those of the batch jobs, so streamed and batch loads
     give the same facts. New members are appended before facts.
     """
     _ensure_mart(spark, mart)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if rows_of is not None:
+            batch = rows_of(batch)
         if records:
             rows = decode_records(batch, apply_null_tokens=False).select(
                 *RAW_COLUMNS, *RECORD_KEY, "arrived_at", "text", F.col("reason").alias("_record_reason")
