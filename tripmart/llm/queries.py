@@ -22,7 +22,7 @@ from tripmart.llm import (
     substring_dedup,
     token_counts,
 )
-from tripmart.session import checkpointed, read_table
+from tripmart.session import checkpointed, read_table, work_dir
 
 # Documents scored at least this are kept.
 GOOD_SCORE = 0.3
@@ -59,9 +59,14 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: how many of each kind, and where they lie."""
-    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: how many of each kind, and where they lie.
+
+    ``ledger`` is the folder that keeps what earlier runs have scanned; without
+    one, every text is scanned.
+    """
+    documents = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(documents, ledger or work_dir(spark, "secret-ledger"))
     return found.select(
         "doc_id",
         *(_count("secrets", rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES),

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import checkpointed
+from tripmart.session import broadcast_if_small, checkpointed, is_folder
 
 
 @dataclass(frozen=True)
@@ -68,13 +68,15 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[R
     the ledger. ``versions`` comes from ``versions_of``.
     """
     wanted = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules))
-    blobs = versions.groupBy("blob").agg(F.first("text").alias("text"))
     if ledger is None:
-        unseen = blobs.withColumn("missing", wanted)
+        unseen = versions.groupBy("blob").agg(F.first("text").alias("text")).withColumn("missing", wanted)
     else:
         seen = ledger.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("seen"))
         missing = F.array_except(wanted, F.coalesce("seen", F.array().cast("array<struct<kind:string,version:int>>")))
-        unseen = blobs.join(seen, "blob", "left").withColumn("missing", missing).where(F.size("missing") > 0)
+        blobs = versions.select("blob").distinct().join(seen, "blob", "left").select("blob", missing.alias("missing"))
+        # Only addresses are compared with the ledger. Few unseen ones are sent to the texts, so that known texts stay in place.
+        blobs = broadcast_if_small(checkpointed(blobs.where(F.size("missing") > 0)))
+        unseen = versions.join(blobs, "blob").groupBy("blob", "missing").agg(F.first("text").alias("text"))
     found = F.coalesce(*(F.when(F.col("rule.kind") == r.kind, _spans(F.col("text"), r)) for r in rules))
     return unseen.select("blob", "text", F.explode("missing").alias("rule")).select(
         "blob", "rule.kind", "rule.version", found.alias("spans")
@@ -105,10 +107,20 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RUL
     return paths.join(found, ["blob", "part"], "left").select("path", F.coalesce(secrets, none).alias("secrets"))
 
 
-def find_secrets(texts: DataFrame, path_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The secrets of every text, without an earlier ledger: see ``findings``."""
+def find_secrets(
+    texts: DataFrame, ledger: str, path_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The secrets of every text (see ``findings``), scanning only what the ledger in folder ``ledger`` lacks.
+
+    The folder is made by the first run and kept for the next ones, also for
+    those over other tables. Each of its rows stands for itself: after a run that
+    stopped halfway, or two at once, the ledger is as good as before.
+    """
+    spark = texts.sparkSession
     versions = versions_of(texts, path_col, text_col)
-    return findings(versions, checkpointed(scan(versions))).withColumnRenamed("path", path_col)
+    known = spark.read.schema(LEDGER).parquet(ledger) if is_folder(spark, ledger) else None
+    scan(versions, known, rules).write.mode("append").parquet(ledger)
+    return findings(versions, spark.read.schema(LEDGER).parquet(ledger), rules).withColumnRenamed("path", path_col)
 
 
 def _spans(text: Column, rule: Rule) -> Column:
