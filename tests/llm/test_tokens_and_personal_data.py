@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, table
 from tripmart.llm import token_counts
-from tripmart.llm.personal_data import all_spans, find_personal_data, plain_spans
+from tripmart.llm.personal_data import _NUMBER_PART, _number_part, all_spans, find_personal_data, plain_spans
 from tripmart.llm.token_counts import count_section_tokens, load_encoding
 
 
@@ -90,6 +90,14 @@ def test_plain_identifiers_equal_the_patterns(text):
         ("mail jane at example.com now", "email", "jane at example.com"),
         ("card 4111 1111 1111 111 one.", "card", "4111 1111 1111 111 one"),
         ("call plus 49 30 1234567 now", "phone", "plus 49 30 1234567"),
+        ("mail 𝐣𝐚𝐧𝐞@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦 now", "email", "𝐣𝐚𝐧𝐞@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦"),
+        ("mail ΤΟΜ@ΕΧ.ΙΟ now", "email", "ΤΟΜ@ΕΧ.ΙΟ"),
+        ("call +٤٩ ٣٠ ١٢٣٤٥٦٧ now", "phone", "+٤٩ ٣٠ ١٢٣٤٥٦٧"),
+        ("host १०.२.३.४ up", "ip", "१०.२.३.४"),
+        ("mail jane@\u200bexam\u200bple.com\u200b now", "email", "jane@\u200bexam\u200bple.com"),
+        ("é\u200b jane at exam\u200bple dot com\u200b now", "email", "jane at exam\u200bple dot com"),
+        ("call plus forty nine thirty twelve thirty-four fifty six now", "phone", "plus forty nine thirty twelve thirty-four fifty six"),
+        ("call plus four nine three zero double five triple 1 seven now", "phone", "plus four nine three zero double five triple 1 seven"),
     ],
 )
 def test_disguised_identifiers_are_found_at_their_place(text, kind, source):
@@ -125,6 +133,19 @@ def test_ordinary_text_has_no_identifiers():
         assert all_spans(text) == ([], [])
 
 
+def test_number_words_read_as_their_digits():
+    words = "zero nine ten nineteen twenty ninety forty-nine double five triple 1 sixty six seventeen"
+    found = _NUMBER_PART.finditer(words)
+    digits = "".join(_number_part(part) for part in found)
+    assert digits == "0 9 10 19 20 90 49 55 111 66 17".replace(" ", "")
+
+
+def test_characters_around_an_identifier_stay_outside():
+    for text in ("\u200bjane@example.com\u200b", "jane@example.com\ufeff, 5 m² of x¹", "10.2.3.4² is up"):
+        plain, spans = all_spans(text)
+        assert len(plain) == 1 and spans == plain
+
+
 def test_every_row_has_a_result(spark):
     rows = [*enumerate([*PLAIN, *ODD_TEXTS]), (None, PLAIN[0]), (1, PLAIN[1])]
     got = find_personal_data(table(spark, rows)).collect()

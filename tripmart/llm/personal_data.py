@@ -10,8 +10,10 @@ found there are reported at their place in the source text.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,12 +36,14 @@ LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "о": "o", "р": "p", "ѕ": "s",
     "т": "t", "у": "y", "х": "x", "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P",
     "С": "C", "Т": "T", "Х": "X", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
-    "υ": "u", "χ": "x",
+    "υ": "u", "χ": "x", "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N",
+    "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X", "І": "I", "Ј": "J", "Ѕ": "S", "ԁ": "d", "ԛ": "q", "ԝ": "w",
+    "‐": "-", "‑": "-", "–": "-",
 }
-_FULL_WIDTH = {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
-_ONE_TO_ONE = str.maketrans(LOOKALIKES) | _FULL_WIDTH | {"‐": "-", "‑": "-", "–": "-", " ": " "}
-_ONE_TO_ONE = {ord(k) if isinstance(k, str) else k: v for k, v in _ONE_TO_ONE.items()}
-_LOOKALIKE = re.compile("[" + re.escape("".join(map(chr, _ONE_TO_ONE))) + "]")
+# How Unicode marks characters that are another one in a different style or width.
+_STYLED = ("<font>", "<wide>", "<narrow>", "<small>", "<noBreak>")
+# Soft hyphens, zero-width characters and byte order marks.
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 # Dashes that end a phrase belong to no address beside them.
 _DASHES = "‐‑–"
 
@@ -71,7 +75,22 @@ _BEFORE_PLACES = frozenset(
     "working you".split()
 )
 
-_DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+TEENS = {
+    "ten": "10", "eleven": "11", "twelve": "12", "thirteen": "13", "fourteen": "14", "fifteen": "15", "sixteen": "16",
+    "seventeen": "17", "eighteen": "18", "nineteen": "19",
+}
+TENS = {
+    "twenty": "2", "thirty": "3", "forty": "4", "fifty": "5", "sixty": "6", "seventy": "7", "eighty": "8", "ninety": "9",
+}
+REPEATS = {"double": 2, "triple": 3}
+
+_ABOVE_ZERO = f"(?:{'|'.join(word for word in DIGIT_WORDS if word != 'zero')})(?![a-z])"
+# "five", "fifteen", "fifty", "fifty five" or "double five". Each choice starts with a letter of its own, for a fast search.
+_DIGIT_WORD = "(?:" + "|".join(
+    [rf"{tens}(?:[\s-]{_ABOVE_ZERO})?" for tens in TENS]
+    + [*TEENS, *DIGIT_WORDS]
+    + [rf"{repeat}\s(?:zero|[0-9]|{_ABOVE_ZERO})" for repeat in REPEATS]
+) + ")"
 _DIGIT = rf"(?:{_DIGIT_WORD}|[0-9])"
 _BETWEEN = rf"(?:{_SPELLED_DOT}|[\s.()-]{{0,2}})"
 # "... 1234567. One of them": a single word after a full stop starts a sentence.
@@ -191,10 +210,18 @@ def _is_card(number: str) -> bool:
 
 def _undisguised(text: str):
     """Passages as they read without disguise, each with a map from its places back to the text's."""
+    if not text.isascii() and _INVISIBLE.search(text):
+        visible, source = _rewrite(text, 0, len(text), _INVISIBLE, lambda _: "")
+        yield visible, source
+        for changed, origin in _undisguised(visible):
+            yield changed, _through(origin, source)
+        return
     plain = text
-    if not text.isascii() and _LOOKALIKE.search(text):
-        plain = text.translate(_ONE_TO_ONE)
-        yield plain, _shifted([0], [0], len(text))
+    if not text.isascii():
+        folded = {ord(c): _ascii_twin(c) for c in set(text) if not c.isascii() and _ascii_twin(c) != c}
+        if folded:
+            plain = text.translate(folded)
+            yield plain, _shifted([0], [0], len(text))
     # The one letter whose lower case is longer would shift the places.
     cased, plain = plain, plain.replace("İ", "i").lower()
     if "@" in plain or _AFTER_AT.search(plain):
@@ -205,6 +232,18 @@ def _undisguised(text: str):
             yield _rewrite(plain, *match.span(), _NUMBER_PART, _number_part)
 
 
+@cache
+def _ascii_twin(char: str) -> str:
+    """The ASCII character that ``char`` looks like or is a style of; digits of all scripts count. Else ``char``."""
+    digit = unicodedata.decimal(char, None)
+    if digit is not None:
+        return str(digit)
+    style, _, code = unicodedata.decomposition(char).partition(" ")
+    if style in _STYLED and " " not in code:
+        char = chr(int(code, 16))
+    return LOOKALIKES.get(char, char)
+
+
 def _spelled_addresses(text: str, cased: str) -> Iterator[tuple[int, int]]:
     """Passages of the lower-case ``text`` that may read as an address once their signs are written out."""
     done = 0
@@ -229,7 +268,16 @@ def _is_mailbox(local: str, domain: re.Match, cased: str) -> bool:
 
 
 def _number_part(part: re.Match) -> str:
-    return DIGIT_WORDS[part[0]] if part["digit"] else _SIGNS[part.lastgroup]
+    return _digits(part[0]) if part["digit"] else _SIGNS[part.lastgroup]
+
+
+def _digits(words: str) -> str:
+    """The digits that a match of ``_DIGIT_WORD`` stands for."""
+    first, *following = re.split(r"[\s-]", words)
+    second = DIGIT_WORDS.get(following[0], following[0]) if following else "0"
+    if first in REPEATS:
+        return second * REPEATS[first]
+    return TENS[first] + second if first in TENS else TEENS.get(first) or DIGIT_WORDS[first]
 
 
 def _rewrite(whole: str, base: int, end: int, parts: re.Pattern, replacement):
@@ -239,11 +287,10 @@ def _rewrite(whole: str, base: int, end: int, parts: re.Pattern, replacement):
     length = 0
     for part in parts.finditer(text):
         for piece, source in ((text[at : part.start()], base + at), (replacement(part), base + part.start())):
-            if piece:
-                places.append(length)
-                sources.append(source)
-                pieces.append(piece)
-                length += len(piece)
+            places.append(length)
+            sources.append(source)
+            pieces.append(piece)
+            length += len(piece)
         at = part.end()
         places.append(length)
         sources.append(base + at)
@@ -265,3 +312,12 @@ def _shifted(places: list[int], sources: list[int], end: int):
         return min(sources[k] + place + 1 - places[k], end)
 
     return origin
+
+
+def _through(later, earlier):
+    """Map places back through two changes of a text, of which ``later`` was made last."""
+
+    def origin(place: int, last: bool = False) -> int:
+        return earlier(later(place, last=True) - 1, last=True) if last else earlier(later(place))
+
+    return origin
