@@ -8,13 +8,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a lookup table may have to be sent whole to every
-# task. Dimensions and small offset tables are far below it; anything larger
+# Largest lookup table that is sent whole to every task, in rows and in bytes of
+# values. Dimensions and small offset tables are far below both; anything larger
 # is joined by a shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 2**20
 
 
 def build_session(
@@ -109,13 +111,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small, by rows and by bytes.
 
-    Meant for lookup tables (dimensions, per-bucket offsets). Counting them
-    is cheap; a table over the limit keeps a shuffle join, where AQE can
+    Meant for lookup tables (dimensions, per-bucket offsets). Measuring them
+    is cheap; a table over a limit keeps a shuffle join, where AQE can
     still switch strategy at run time.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema), F.lit(0))
+    rows, size = df.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+    return F.lit(8)
