@@ -65,3 +65,17 @@ def test_processed_layout_splits_hot_folders(spark):
     plan = _plan(zones.layout(rows))
     ordering = plan.split("rangepartitioning(")[1][:400]
     assert ordering.startswith("ingest_date") and "md5" in ordering
+
+
+def test_preview_parses_each_row_once_and_survives_repeats(spark, tmp_path, monkeypatch):
+    """Made-up trips, each repeated so often that the first selection holds fewer than are wanted."""
+    trips = [("Lisbon", "POINT (-9.15 38.72)", "POINT (-9.10 38.75)", f"2024-03-05 07:08:{second:02}", "app") for second in range(9)]
+    landing_rows(spark, trips * 60).write.parquet(f"{tmp_path}/landing_trips.parquet")
+    keys = sorted(row.business_key for row in trip_queries.landing_trips(spark, str(tmp_path)).select("business_key").distinct().collect())
+    plans = []
+    kept = trip_queries.checkpointed
+    monkeypatch.setattr(trip_queries, "checkpointed", lambda df: plans.append(_plan(df)) or kept(df))
+    for n in (1, 5, 20):
+        assert [row.business_key for row in trip_queries.preview_trips(spark, str(tmp_path), n).collect()] == keys[:n]
+    # A condition on the key would parse and hash each row many times over.
+    assert not any("md5" in line for plan in plans for line in plan.splitlines() if "Filter" in line)
