@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripmart.functions import hours_between
+from tripmart.operators import cluster
 from tripmart.operators.cluster import kmeans_by_group
 from tripmart.plans import approximate, reports
 from tripmart.plans.trip_queries import landing_trips
@@ -82,3 +83,18 @@ def test_kmeans_reaches_a_fixed_point(spark):
         own = cent[cent.grp == p.grp]
         d = (own.x - p.x) ** 2 + (own.y - p.y) ** 2
         assert own.iloc[int(np.argmin(d.to_numpy()))].cluster == p.cluster
+
+
+def test_kmeans_leaves_settled_groups_out(spark, monkeypatch):
+    """A group of two places settles at once; a spread one, packed into several blocks, goes on alone."""
+    rng = np.random.default_rng(8)
+    rows = [(f"a{i}", "a", float(i % 2)) for i in range(40)] + [(f"b{i}", "b", float(x)) for i, x in enumerate(rng.uniform(0, 9, 400))]
+    groups = []
+    moved = cluster._moved
+    monkeypatch.setattr(cluster, "BLOCK_POINTS", 50)
+    monkeypatch.setattr(
+        cluster, "_moved", lambda blocks, state, *rest: groups.append({r.grp for r in state.collect()}) or moved(blocks, state, *rest)
+    )
+    result = kmeans_by_group(spark.createDataFrame(rows, "id string, grp string, x double"), "id", "grp", ["x"], k=4)
+    assert result.converged and groups[0] == {"a", "b"} and groups[-1] == {"b"}
+    assert sum(r["size"] for r in result.centroids.collect()) == len(rows)
