@@ -82,6 +82,15 @@ def test_processed_partitions_keep_text_values(spark):
     assert row.region == "007" and row.date == "2024-03-05" and row.ingest_date == dt.date(2024, 3, 6)
 
 
+def test_processed_folders_hold_no_checksum_files(spark, tmp_path):
+    zone = Zones.under(str(tmp_path))
+    jobs.ingest(landing_rows(spark, BATCH_A), zone.staging)
+    jobs.backfill(spark, zone)
+    folders = list(tmp_path.glob("processed/ingest_date=*/date=*/region=*/datasource=*"))
+    assert len(folders) == 2 and all(file.suffix == ".parquet" for folder in folders for file in folder.iterdir())
+    assert zones.read_processed(spark, zone.processed).count() == 3
+
+
 def test_fail_mode_writes_nothing(spark):
     zone = Zones.under(work_dir(spark, "test-fail"))
     rows = BATCH_A + [("Lisbon", "POINT EMPTY", "POINT (3 4)", "2024-03-05 07:08:09", "app")]
