@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.ids import number_rows
-from tripmart.session import checkpointed, in_store
+from tripmart.session import broadcast_if_small, checkpointed, in_store
 
 # An upload is known by its time and object key.
 UPLOAD = ["landed_at", "source_file"]
 UPLOAD_DDL = "landed_at TIMESTAMP, source_file STRING"
 
-# A merge takes several seconds however few rows it gets, so uploads share one.
+# A merge takes several seconds however few rows it gets, and looks through the facts so far if it gets many.
+# So uploads share one, and a backlog is merged in a few steps however many uploads it has.
 UPLOADS_PER_BATCH = 250
+MOST_BATCHES = 8
 
 
 def announce_uploads(
@@ -34,7 +36,8 @@ def announce_uploads(
     """Announce uploads of ``landing`` that ``feed`` does not name yet; return the number of announcements.
 
     Each announcement is a file that names up to ``uploads_per_batch`` uploads,
-    older ones first; uploads without a time lead. An upload that turns up late
+    or more if there would be over ``MOST_BATCHES`` announcements. Older uploads
+    come first; those without a time lead. An upload that turns up late
     is announced with the next ones. If this stops early, the next call
     announces the rest. Only one call may write to a feed at a time.
     """
@@ -44,9 +47,11 @@ def announce_uploads(
     fresh = landing.select(*UPLOAD).distinct().alias("fresh")
     fresh = fresh.join(known.alias("known"), _same_upload("fresh", "known"), "left_anti")
     numbered = checkpointed(number_rows(fresh, UPLOAD, "n"))
-    announcements = -(-numbered.count() // uploads_per_batch)
+    count = numbered.count()
+    size = max(uploads_per_batch, -(-count // MOST_BATCHES))
+    announcements = -(-count // size)
     for k in range(announcements):
-        part = numbered.where(F.col("n").between(k * uploads_per_batch + 1, (k + 1) * uploads_per_batch))
+        part = numbered.where(F.col("n").between(k * size + 1, (k + 1) * size))
         part.select(*UPLOAD).coalesce(1).write.mode("append").parquet(feed)
     return announcements
 
@@ -64,14 +69,13 @@ def rows_of_uploads(landing: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of ``landing`` that belong to a micro-batch of ``upload_stream``.
 
     The time span of the uploads is a filter of the scan, so row groups and
-    files outside it are not read. The uploads are sent to every task: one
-    announcement names ``uploads_per_batch`` of them at most.
+    files outside it are not read.
     """
     time = F.unix_micros("landed_at")
     first, last, untimed = uploads.agg(F.min(time), F.max(time), F.count_if(F.col("landed_at").isNull())).first()
     within = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
     rows = landing.where(within | F.col("landed_at").isNull() if untimed else within)
-    return rows.alias("rows").join(F.broadcast(uploads.alias("batch")), _same_upload("rows", "batch"), "left_semi")
+    return rows.alias("rows").join(broadcast_if_small(uploads.alias("batch")), _same_upload("rows", "batch"), "left_semi")
 
 
 def _same_upload(left: str, right: str) -> Column:
