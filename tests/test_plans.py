@@ -67,6 +67,14 @@ def test_processed_layout_splits_hot_folders(spark):
     assert ordering.startswith("ingest_date") and "md5" in ordering
 
 
+def test_processed_zone_is_read_without_partition_discovery(spark):
+    zone = Zones.under(work_dir(spark, "test-read-processed"))
+    jobs.ingest(landing_rows(spark, BATCH_A), zone.staging)
+    jobs.backfill(spark, zone)
+    # Discovered partition columns would stand among these filters; finding them takes the square of the folders' number.
+    assert "PartitionFilters: []" in _plan(zones.read_processed(spark, zone.processed).where("region = '007'"))
+
+
 def test_preview_parses_each_row_once_and_survives_repeats(spark, tmp_path, monkeypatch):
     """Made-up trips, each repeated so often that the first selection holds fewer than are wanted."""
     trips = [("Lisbon", "POINT (-9.15 38.72)", "POINT (-9.10 38.75)", f"2024-03-05 07:08:{second:02}", "app") for second in range(9)]
