@@ -65,6 +65,8 @@ def test_processed_layout_splits_hot_folders(spark):
     plan = _plan(zones.layout(rows))
     ordering = plan.split("rangepartitioning(")[1][:400]
     assert ordering.startswith("ingest_date") and "md5" in ordering
+    # Some ranges hold far more folders than others, so each core gets several.
+    assert f", {4 * spark.sparkContext.defaultParallelism})" in ordering
 
 
 def test_processed_zone_is_read_without_partition_discovery(spark):
