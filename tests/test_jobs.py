@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 
 import pytest
 
@@ -118,6 +119,37 @@ def test_rebuild_is_independent_of_file_split(spark):
     assert len(results[0]) == 5
 
 
+def test_a_rebuild_computes_the_mart_while_it_writes_snapshots(spark, monkeypatch):
+    computed, build, write = threading.Event(), jobs.build_mart, zones.replace_processed
+
+    def build_and_tell(trips):
+        tables = build(trips)
+        computed.set()
+        return tables
+
+    def wait_and_write(*args):
+        assert computed.wait(60)
+        write(*args)
+
+    monkeypatch.setattr(jobs, "build_mart", build_and_tell)
+    monkeypatch.setattr(zones, "replace_processed", wait_and_write)
+    zone = Zones.under(work_dir(spark, "test-together"))
+    jobs.rebuild(spark, landing_rows(spark, BATCH_A), zone)
+    assert zones.read_processed(spark, zone.processed).count() == 3
+    assert mart_store.read_mart_table(spark, zone.mart, "f_trips").count() == 3
+
+
+def test_a_rebuild_without_snapshots_leaves_the_mart(spark, monkeypatch):
+    def fail(*args):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(zones, "replace_processed", fail)
+    zone = Zones.under(work_dir(spark, "test-no-snapshots"))
+    with pytest.raises(OSError, match="disk full"):
+        jobs.rebuild(spark, landing_rows(spark, BATCH_A), zone)
+    assert not mart_store.mart_exists(spark, zone.mart)
+
+
 def test_mart_tables_can_be_queried_by_name(spark):
     mart = work_dir(spark, "test-catalog") + "/mart"
     jobs.load_replace(_trips(spark, BATCH_A), mart)
